@@ -177,3 +177,55 @@ TOP_TOPIC_TERMS_SQL = f"{STANDIN_SQL} SELECT topic, rank, term_id, weight FROM t
 LABEL_TOPIC_TERMS_SQL = f"{STANDIN_SQL} SELECT topic, rank, term, weight FROM toptt"
 FORMAT_WEIGHTS_SQL = f"""{STANDIN_SQL}
 SELECT topic, list(printf('%.4f', weight) ORDER BY rank) AS weights FROM toptt GROUP BY topic"""
+
+
+# ---------------------------------------------------------------- whole job
+
+def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole headline topic job, writing every table it produces.
+
+    Tokens, vocabulary, counts and TF-IDF, an 8-topic LDA fitted on the training split (scored
+    on both splits), top terms, and the explorer tables computed from the fitted model.  Returns
+    one row per written table: ``table, path, rows``.
+    """
+    out = job_dir(spark, "topic_report", data_dir)
+    docs, n_docs, vocab = features(spark, data_dir)
+    counts = D.count_vectors(docs, vocab)
+    weights = D.tfidf(counts, D.idf_weights(vocab, n_docs))
+    splits = D.split_train_test(docs)
+    feats = TM.count_features(docs, TM.vocabulary_list(vocab))
+    train = feats.join(splits.where(F.col("split") == "train"), "doc_id", "left_semi")
+    model = TM.fit_lda(train, K, MAX_ITER, SEED)
+    model.save(out + "/model")
+    phi = TM.model_topic_terms(model, vocab)
+    theta_n = TM.attach_doc_lengths(TM.document_topics(model, feats), D.doc_lengths(docs))
+    valid = TM.filter_valid_docs(theta_n)
+    prev = TM.topic_prevalence(theta_n, valid)
+    shares = TM.term_topic_shares(phi, prev)
+    tokens = counts.join(splits, "doc_id").groupBy("split").agg(F.sum("count").alias("n_tokens"))
+    scores = spark.createDataFrame(
+        [(name, float(model.logPerplexity(feats.join(splits.where(F.col("split") == name), "doc_id", "left_semi"))))
+         for name in ("train", "test")], "split string, log_perplexity double").join(tokens, "split")
+    tables = {
+        "documents": docs.select("lang", "doc_id", "words", "n_words"),
+        "vocabulary": vocab,
+        "count_vectors": counts,
+        "tfidf": weights,
+        "splits": splits,
+        "perplexity": scores,
+        "topic_terms": phi,
+        "top_terms": TM.heaviest_terms(phi, TOP_N),
+        "document_topics": theta_n,
+        "prevalence": prev,
+        "term_topic_shares": shares,
+        "salient_terms": TM.salient_terms(shares, prev, TOP_N),
+        "relevant_terms": TM.relevant_terms(phi, shares, 0.6, TOP_N),
+        "topic_distances": TM.topic_distances(phi, K),
+    }
+    written = []
+    for name, df in tables.items():
+        path = f"{out}/{name}"
+        df.write.parquet(path)
+        written.append((name, path, spark.read.parquet(path).count()))
+    feats.unpersist()
+    return spark.createDataFrame(written, "table string, path string, rows long")

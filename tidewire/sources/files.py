@@ -61,8 +61,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def append_text_log(lines: DataFrame, path: str) -> None:
     """Append one line per row of a single string column to a text log."""
-    lines.write.mode("append").text(path)
+    lines.write.mode("append").option("lineSep", "\n").text(path)
 
 
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)

@@ -17,11 +17,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed table: new files in its folder become new micro-batches."""
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file (not a folder) on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def stream_parquet(spark: SparkSession, path: str, schema=None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a Parquet dataset: new files in its folder become new micro-batches.
+
+    A dataset stored as one file is read through a glob that matches just that file, since the
+    file source watches folders.
+    """
+    schema = schema or spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    watched = path[:-1] + "[" + path[-1] + "]" if is_file(spark, path) else path
+    return reader.parquet(watched)
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema=None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a landed table."""
+    return stream_parquet(spark, table_path(data_dir, name), schema, max_files_per_trigger)
