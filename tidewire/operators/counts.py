@@ -105,8 +105,14 @@ def approx_top_hashtags(posts: DataFrame, k: int = 10, eps: float = 0.001) -> Da
     return top.select(F.col("rank").cast("int").alias("rank"), "hashtag", "est")
 
 
-def approx_distinct_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct authors per UTC hour (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_authors(posts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct authors per UTC hour.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``, 2^lg_k buckets, about 0.8% relative standard
+    error at ``lg_k=14``).  Small hours are counted in the sketch's coupon-list mode, which is
+    exact in practice, so the estimate holds for quiet hours as well as bursts.  Per-hour
+    sketches can be kept and unioned for longer ranges.
+    """
     hourly = posts.select(floor_time("ts", 3600).alias("hour"), "author")
-    return hourly.groupBy("hour").agg(
-        F.approx_count_distinct("author", rsd).cast("long").alias("est"))
+    sketches = hourly.groupBy("hour").agg(F.hll_sketch_agg("author", lg_k).alias("_sk"))
+    return sketches.select("hour", F.hll_sketch_estimate("_sk").cast("long").alias("est"))
