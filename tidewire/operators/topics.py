@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from tidewire.operators.common import consecutive_index, small_side, top_k, top_per_group
 
 MAX_VOCAB = 2 ** 18
+# Scores are ranked after rounding to this many decimals, so values that are equal in exact
+# arithmetic but differ in their last bits (summation order) tie and fall back to the term order.
+RANK_DIGITS = 12
 
 
 # ------------------------------------------------------------------ LDA
@@ -157,7 +160,7 @@ def salient_terms(shares: DataFrame, prevalence: DataFrame, n: int = 15) -> Data
                      F.col("term_share") * F.ln(F.col("term_share") / F.col("_pk"))).otherwise(F.lit(0.0))
     s = j.groupBy("term", "p_w").agg(F.sum(contrib).alias("_kl"))
     s = s.select("term", (F.col("p_w") * F.col("_kl")).alias("saliency"))
-    return top_k(s, [F.col("saliency").desc(), F.col("term").asc()], n).select("rank", "term", "saliency")
+    return top_k(s, [F.round("saliency", RANK_DIGITS).desc(), F.col("term").asc()], n).select("rank", "term", "saliency")
 
 
 def relevant_terms(phi: DataFrame, shares: DataFrame, lam: float = 0.6, n: int = 15) -> DataFrame:
@@ -166,7 +169,7 @@ def relevant_terms(phi: DataFrame, shares: DataFrame, lam: float = 0.6, n: int =
     j = phi.join(pw, "term_id")
     rel = F.lit(lam) * F.ln("phi") + F.lit(1 - lam) * F.ln(F.col("phi") / F.col("p_w"))
     r = j.select("topic", "term", rel.alias("relevance"))
-    return top_per_group(r, ["topic"], [F.col("relevance").desc(), F.col("term").asc()], n) \
+    return top_per_group(r, ["topic"], [F.round("relevance", RANK_DIGITS).desc(), F.col("term").asc()], n) \
         .select("topic", "rank", "term", "relevance")
 
 

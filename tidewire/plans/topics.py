@@ -161,12 +161,12 @@ FILTER_VALID_DOCS_SQL = f"{STANDIN_SQL} SELECT doc_id, n FROM valid"
 TOPIC_PREVALENCE_SQL = f"{STANDIN_SQL} SELECT topic, source_name, mass, share FROM prev JOIN topics USING (topic)"
 TERM_TOPIC_SHARES_SQL = f"{STANDIN_SQL} SELECT term, topic, freq, term_share, p_w FROM shares"
 SALIENT_TERMS_SQL = f"""{STANDIN_SQL}
-SELECT row_number() OVER (ORDER BY saliency DESC, term)::INTEGER AS rank, term, saliency FROM (
+SELECT row_number() OVER (ORDER BY round(saliency, 12) DESC, term)::INTEGER AS rank, term, saliency FROM (
   SELECT term, p_w * sum(CASE WHEN term_share > 0 THEN term_share * ln(term_share / pk) ELSE 0 END) AS saliency
-  FROM shares GROUP BY term, p_w) ORDER BY saliency DESC, term LIMIT 15"""
+  FROM shares GROUP BY term, p_w) ORDER BY round(saliency, 12) DESC, term LIMIT 15"""
 RELEVANT_TERMS_SQL = f"""{STANDIN_SQL}
 SELECT topic, rank, term, relevance FROM (
-  SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY relevance DESC, term)::INTEGER AS rank, term, relevance
+  SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY round(relevance, 12) DESC, term)::INTEGER AS rank, term, relevance
   FROM (SELECT p.topic, p.term, 0.6 * ln(p.phi) + 0.4 * ln(p.phi / s.p_w) AS relevance
         FROM phi p JOIN (SELECT DISTINCT term_id, p_w FROM shares) s USING (term_id))) WHERE rank <= 15"""
 TOPIC_DISTANCES_SQL = f"""{STANDIN_SQL}
