@@ -49,22 +49,24 @@ def track_matches(posts: DataFrame, terms: DataFrame, carry: Sequence[str] = ())
     """Pairs ``(post_id, term_id)`` where every token of the term occurs in the post.
 
     Only post tokens that belong to some tracked term survive the (broadcast) join, so the
-    grouping that checks completeness sees a small fraction of the posts.  Distinct token
-    counting makes re-delivered copies harmless without a separate de-duplication shuffle.
+    grouping that checks completeness sees a small fraction of the posts, in one shuffle.
+    Counting distinct tokens makes re-delivered copies harmless without a de-duplication shuffle;
+    the result has one row per (post_id, term_id).
     """
     term_tok = small_side(tracked_terms(terms))
     post_tok = posts.where(F.col("text").isNotNull()).select(
         "post_id", "lang", *carry, F.explode(F.array_distinct(T.track_tokens("text"))).alias("token"))
     hits = post_tok.join(term_tok, "token").where(
         F.col("term_lang").isNull() | (F.col("term_lang") == F.col("lang")))
+    # the token set per (post, term) is bounded by the term's own token count
     counted = hits.groupBy("post_id", "term_id", "n_tok", *carry).agg(
-        F.count_distinct("token").alias("_k"))
+        F.size(F.collect_set("token")).alias("_k"))
     return counted.where(F.col("_k") == F.col("n_tok")).select("post_id", "term_id", *carry)
 
 
 def track_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """``post_id, term_id`` for every post matching a tracked term (case-insensitive tokens)."""
-    return track_matches(posts, terms).distinct()
+    return track_matches(posts, terms)
 
 
 def post_routes(routes: DataFrame, kind: str = "post") -> DataFrame:
