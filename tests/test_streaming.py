@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tidewire import schemas as S
 from tidewire.sources.tables import stream_parquet
 from tidewire.sources.topics import read_topic
@@ -92,8 +90,7 @@ def test_stream_dedupe_equals_batch_across_restarts(spark, scratch):
     landings = [[post(1), post(2)], [post(2), post(3)], [post(1), post(3), post(4)]]
     for i, rows in enumerate(landings):
         _land(spark, src, i, rows, S.POST)
-        s = stream_parquet(spark, src, S.POST) if False else \
-            spark.readStream.schema(S.POST).parquet(src + "/*")
+        s = spark.readStream.schema(S.POST).parquet(src + "/*")
         sinks.run_stream(SC.dedupe_stream(s), out + "/cp", path=out + "/posts")
     ids = sorted(r["post_id"] for r in spark.read.parquet(out + "/posts").collect())
     assert ids == [1, 2, 3, 4]
@@ -112,4 +109,26 @@ def test_single_file_table_streams(spark, data_root):
     path = os.path.join(data_root, "sf0.001", "relay_lines.parquet")
     s = stream_parquet(spark, path)
     assert s.isStreaming and set(s.columns) == {"seq", "arrived_at", "value"}
-    assert F is not None
+
+
+def test_publishing_restarts_without_duplicate_messages(spark, scratch, data_root):
+    from tidewire.sources.tables import read_table
+    from tidewire.streaming.publish import PublishPosts, publishable_posts
+    data = os.path.join(data_root, "sf0.01")
+    lines = read_table(spark, data, "post_json")
+    terms, routes = read_table(spark, data, "track_terms"), read_table(spark, data, "topic_routes")
+    src, out = scratch + "/src", scratch + "/out"
+    days = sorted(r["d"] for r in lines.selectExpr("substring(file, 1, 24) AS d").distinct().collect())
+    half = days[len(days) // 2]
+    first = lines.where(lines.file < half)
+    first.write.parquet(src + "/part=0")
+    schema = lines.schema
+    stream = lambda: spark.readStream.schema(schema).parquet(src + "/*")
+    sinks.run_stream(stream(), out + "/cp", foreach_batch=PublishPosts(out, terms, routes))
+    lines.where(lines.file >= half).write.parquet(src + "/part=1")
+    sinks.run_stream(stream(), out + "/cp", foreach_batch=PublishPosts(out, terms, routes))
+    sinks.run_stream(stream(), out + "/cp", foreach_batch=PublishPosts(out, terms, routes))
+    got = sinks.read_batches(spark, out + "/messages").drop("batch_id")
+    want, _, _ = publishable_posts(lines, terms, routes)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0

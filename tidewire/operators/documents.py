@@ -7,7 +7,6 @@ where a model needs them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -137,7 +136,3 @@ def split_train_test(docs: DataFrame, weights: Sequence[float] = (0.8, 0.2), see
 def doc_lengths(docs: DataFrame) -> DataFrame:
     """Words per document after stop-word removal (out-of-vocabulary words included)."""
     return docs.select("doc_id", F.size("words").cast("long").alias("n"))
-
-
-def log_ratio(n_docs: int, df: int) -> float:
-    return math.log((n_docs + 1) / (df + 1))
