@@ -86,10 +86,10 @@ def source_topics(docs: DataFrame) -> DataFrame:
 
 
 def standin_model(docs: DataFrame, vocab: DataFrame, own_share: float = 0.65,
-                  zero_every: int = 25) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  zero_every: int = 25) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     """A deterministic topic model with known values, for checking the explorer tables.
 
-    Returns ``(topics, phi, theta)``:
+    Returns ``(topics, phi, theta, n_topics)``:
     ``phi[k, w] = (count of w in topic-k documents + 1) / (vocabulary tokens in topic k + |V|)``;
     ``theta[d, k]`` is ``own_share`` for the document's own source and the rest spread evenly
     (1 with a single topic), all 0 when ``doc_id % zero_every == 0``.
@@ -113,7 +113,7 @@ def standin_model(docs: DataFrame, vocab: DataFrame, own_share: float = 0.65,
                     F.explode(F.sequence(F.lit(0), F.lit(n_topics - 1))).alias("topic"))
     theta = th.select("doc_id", "topic", F.when(F.col("doc_id") % zero_every == 0, F.lit(0.0))
                       .when(F.col("topic") == F.col("_own"), F.lit(mine)).otherwise(F.lit(other)).alias("theta"))
-    return topics, phi, theta
+    return topics, phi, theta, n_topics
 
 
 # ------------------------------------------------------------------ explorer tables
