@@ -129,6 +129,8 @@ def test_publishing_restarts_without_duplicate_messages(spark, scratch, data_roo
     sinks.run_stream(stream(), out + "/cp", foreach_batch=PublishPosts(out, terms, routes))
     sinks.run_stream(stream(), out + "/cp", foreach_batch=PublishPosts(out, terms, routes))
     got = sinks.read_batches(spark, out + "/messages").drop("batch_id")
+    assert got.where(got.key.isNotNull()).count() == 0
+    got = got.drop("key")
     want, _, _ = publishable_posts(lines, terms, routes)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want.select(*got.columns)).count() == 0

@@ -120,6 +120,10 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id", M.encode_post(T.clean_text("text")).alias("value"))
 
 
+ENCODE_MESSAGES_SQL = f"""WITH {UNIQUE_POSTS}
+SELECT post_id, to_json({{'number': {clean_sql('text')}}}) AS value FROM posts WHERE text IS NOT NULL"""
+
+
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post feed with re-deliveries removed."""
     return P.dedupe_posts(_feed(spark, data_dir))

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from tidewire import schemas as S
 from tidewire.functions import messages as M
 from tidewire.functions import text as T
+from tidewire.plans.sqlparts import UNIQUE_POSTS, clean_sql
 from tidewire.operators import landing as L
 from tidewire.operators import news as N
-from tidewire.operators.posts import dedupe_posts, route_by_language
+from tidewire.operators.posts import dedupe_posts
 from tidewire.plans.news import FLAT_SQL
 from tidewire.session import job_dir
 from tidewire.sources import files
 from tidewire.sources.tables import read_table, read_table_stream, table_path
-from tidewire.sources.topics import read_published, read_topic as subscribe, write_topic as publish
+from tidewire.sources.topics import read_topic as subscribe
 from tidewire.streaming import counts as SC
 from tidewire.streaming import sinks
 from tidewire.streaming.publish import IngestNews, PublishPosts
@@ -158,16 +159,24 @@ def event_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out + "/counts")
 
 
-def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracked, routed posts from the landed JSON stream, cleaned and published per topic;
-    bad lines dead-lettered and cleaned text appended to a log."""
-    out = job_dir(spark, "publish_posts", data_dir)
+def _published(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    out = job_dir(spark, job, data_dir)
     lines = read_table_stream(spark, data_dir, "post_json")
     handler = PublishPosts(out, read_table(spark, data_dir, "track_terms"),
                            read_table(spark, data_dir, "topic_routes"))
     sinks.run_stream(lines, out + "/checkpoint", foreach_batch=handler)
-    msgs = sinks.read_batches(spark, out + "/messages")
-    return msgs.dropDuplicates(["file", "line_no"]).select("topic", "post_id", "value")
+    return sinks.read_batches(spark, out + "/messages").dropDuplicates(["file", "line_no"])
+
+
+def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked, routed posts from the landed JSON stream, cleaned and published per topic;
+    bad lines dead-lettered and cleaned text appended to a log."""
+    return _published(spark, data_dir, "publish_posts").select("topic", "post_id", "value")
+
+
+def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published post messages read back from their topic folders: ``topic, value``."""
+    return _published(spark, data_dir, "write_topic").select("topic", "value")
 
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +201,27 @@ def write_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_text_log(spark, out)
 
 
-def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post messages of routed posts published to per-language topic files, read back."""
-    out = job_dir(spark, "write_topic", data_dir) + "/topics"
-    feed = read_table(spark, data_dir, "feed_posts").where(F.col("text").isNotNull())
-    routed = route_by_language(feed, read_table(spark, data_dir, "topic_routes"))
-    texts = dedupe_posts(feed, ["post_id", "text"])
-    msgs = routed.join(texts, "post_id").select("topic", "post_id", M.encode_post(T.clean_text("text")).alias("value"))
-    publish(msgs, out)
-    return read_published(spark, out).select("topic", "post_id", "value")
+
+
+WRITE_TEXT_LOG_SQL = f"""WITH {UNIQUE_POSTS}
+SELECT {clean_sql('text')} AS value FROM posts WHERE text IS NOT NULL"""
+
+
+def _published_sql(columns: str) -> str:
+    from tidewire.plans.landing import CLASSIFIED_SQL
+    from tidewire.plans.posts import _TRACK_TOKENS
+    return f"""WITH {CLASSIFIED_SQL},
+good AS (SELECT file, line_no, (raw ->> '$.post_id')::BIGINT AS post_id, raw ->> '$.lang' AS lang,
+                raw ->> '$.text' AS text FROM c WHERE reason IS NULL),
+pt AS (SELECT *, list_distinct({_TRACK_TOKENS.format(c='text')}) AS toks FROM good),
+tt AS (SELECT term_id, lang, list_distinct({_TRACK_TOKENS.format(c='value')}) AS toks FROM track_terms),
+m AS (SELECT DISTINCT pt.file, pt.line_no FROM pt JOIN tt
+        ON (tt.lang IS NULL OR tt.lang = pt.lang) AND len(tt.toks) > 0 AND list_has_all(pt.toks, tt.toks)),
+msg AS (SELECT r.topic, g.post_id, to_json({{'number': {clean_sql('g.text')}}}) AS value
+        FROM good g JOIN m USING (file, line_no)
+        JOIN (SELECT DISTINCT lang, topic FROM topic_routes WHERE kind = 'post') r ON g.lang = r.lang)
+SELECT {columns} FROM msg"""
+
+
+PUBLISH_POSTS_SQL = _published_sql("topic, post_id, value")
+WRITE_TOPIC_SQL = _published_sql("topic, value")

@@ -30,12 +30,15 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return _fs_exists(spark, folder + "/_SUCCESS")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows once; a replay of a committed batch is a no-op."""
     folder = batch_folder(path, batch_id)
     if committed(df.sparkSession, folder):
         return
     writer = df.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt == "text":
         writer = writer.option("lineSep", "\n")
     writer.save(folder)
