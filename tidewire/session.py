@@ -1,8 +1,9 @@
 """Session settings and the shared working folder.
 
 Jobs that cut lineage, keep streaming checkpoints or write intermediate tables do so under the
-folder named by ``spark.checkpoint.dir`` (the cluster's shared, fault-tolerant storage).  The
-setting is read from the session; nothing here invents a machine-local folder.
+folder named by ``spark.checkpoint.dir`` (the cluster's shared, fault-tolerant storage), or, where
+that is not set, beside the tables in the session's warehouse.  Nothing here invents a
+machine-local folder.
 """
 
 from __future__ import annotations
@@ -48,18 +49,16 @@ def build_session(master: str | None = None, app_name: str = "tidewire",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from the SparkContext checkpoint directory, or from ``spark.checkpoint.dir``.
-    Raises when neither is set: a job must never fall back to a local temporary folder.
+    Taken from the SparkContext checkpoint directory, else from ``spark.checkpoint.dir``, else a
+    folder in the warehouse, which all executors share too.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or \
+        _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def _join(root: str, *parts: str) -> str:
