@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a worker remembers, and the longest word that it does remember.
-KNOWN_WORDS, KNOWN_CHARS = 500_000, 64
+#: Distinct words in each of a worker's two generations, and the longest word that is remembered.
+KNOWN_WORDS, KNOWN_CHARS = 400_000, 64
 
 
 def default_vocabulary() -> str:
@@ -17,40 +18,44 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class _Known(dict):
+    """Ids by word.  When it is full, words that were used since the last time survive."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode, self._older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(word) <= KNOWN_CHARS:
+            if len(self) >= KNOWN_WORDS:
+                self._older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
     The vocabulary must drop white space and never merge across it.  A text's ids are then the ids
-    of its pieces between spaces and line feeds, one after another, so each distinct piece goes
-    through the tokenizer once instead of each occurrence.
+    of its pieces between spaces and line feeds, one after another, so a frequent piece goes
+    through the tokenizer once instead of at each occurrence.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self._known: dict[str, bytes] = {}
+        self._known = _Known(self._word_ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text, without special tokens, as little-endian integers of ``dtype``."""
-        words = (text or "").replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self._known.__getitem__, words))
-        except KeyError:
-            found = self._learn(set(words))
-            return b"".join([found[w] for w in words])
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        known = self._known
-        new = [w for w in words if w not in known]
-        ids = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(new, ids, strict=True)}
-        found = fresh | {w: known[w] for w in words if w not in fresh}
-        if len(known) + len(fresh) > KNOWN_WORDS:
-            known.clear()
-        if len(fresh) <= KNOWN_WORDS:
-            known.update((w, b) for w, b in fresh.items() if len(w) <= KNOWN_CHARS)
-        return found
+        return b"".join(map(self._known.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
