@@ -12,6 +12,9 @@ from tokenizers import Tokenizer
 #: Distinct words in each of a worker's two generations, and the longest word that is remembered.
 KNOWN_WORDS, KNOWN_CHARS = 400_000, 64
 
+#: Punctuation that is looked up apart from the word before it.
+MARKS = ".,;:!?*#$%&"
+
 
 def default_vocabulary() -> str:
     """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -24,8 +27,14 @@ class _Known(dict):
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self._encode, self._older = encode, {}
+        self._folds_case = encode("ABC") == encode("abc")
 
     def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(MARKS)
+        if stem and stem != word and stem[-1].isalnum():
+            return self[stem] + self[word[len(stem):]]
+        if self._folds_case and word.isascii() and word != (folded := word.lower()):
+            return self[folded]
         ids = self._older.get(word)
         if ids is None:
             ids = self._encode(word)
@@ -40,9 +49,10 @@ class _Known(dict):
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
-    The vocabulary must drop white space and never merge across it.  A text's ids are then the ids
-    of its pieces between spaces and line feeds, one after another, so a frequent piece goes
-    through the tokenizer once instead of at each occurrence.
+    The vocabulary must drop white space, and never merge across it or from a letter or digit to
+    punctuation.  A text's ids are then the ids of its words one after another, and a word's those
+    of its stem and the marks that follow, so a frequent stem goes through the tokenizer once
+    instead of at each occurrence.
     """
 
     def __init__(self, path: str):
