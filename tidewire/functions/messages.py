@@ -21,9 +21,21 @@ def value_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_c(value).cast("string"))
 
 
+def parse_whole_json(text: Column | str) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else, or null.
+
+    Spark's parser ignores what follows a value.  Inside an array and inside an object only a
+    single whole value leaves valid JSON in both.
+    """
+    t = _c(text)
+    alone = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(alone, F.try_variant_get(inside, "$.v", "variant"))
+
+
 def decode_post(value: Column | str) -> Column:
     """Text of a post message, or null unless it is an object whose field is a JSON string."""
-    parsed = F.try_parse_json(value_text(value))
+    parsed = parse_whole_json(value_text(value))
     field = F.try_variant_get(parsed, f"$.{POST_FIELD}", "variant")
     is_obj = F.schema_of_variant(parsed).startswith("OBJECT")
     is_str = F.schema_of_variant(field) == F.lit("STRING")
@@ -32,7 +44,7 @@ def decode_post(value: Column | str) -> Column:
 
 def decode_news(value: Column | str) -> Column:
     """Text of a news message without its one closing newline, or null unless a JSON string."""
-    parsed = F.try_parse_json(value_text(value))
+    parsed = parse_whole_json(value_text(value))
     text = F.when(F.schema_of_variant(parsed) == F.lit("STRING"),
                   F.try_variant_get(parsed, "$", "string"))
     return _strip_one_newline(text)

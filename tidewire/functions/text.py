@@ -119,8 +119,7 @@ def remove_words(tokens: Column | str, stop: Iterable[str]) -> Column:
     stop_list = sorted(set(stop))
     if not stop_list:
         return _c(tokens)
-    stop_arr = F.array(*[F.lit(w) for w in stop_list])
-    return F.filter(_c(tokens), lambda w: ~F.array_contains(stop_arr, w))
+    return F.filter(_c(tokens), lambda w: ~w.isin(stop_list))
 
 
 # Characters that separate tracking tokens: anything but a letter, a decimal digit, _, @ or #.

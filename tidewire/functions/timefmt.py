@@ -46,7 +46,7 @@ def parse_iso_utc(text: Column | str) -> Column:
 def parse_provider_time(text: Column | str) -> Column:
     """Parse the provider's long form ``Tue Mar 05 10:11:12 +0000 2024`` strictly."""
     t = _c(text)
-    ok = t.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$")
+    ok = t.rlike(r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$")
     return F.when(ok, F.try_to_timestamp(F.substring(t, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 

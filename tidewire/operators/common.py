@@ -1,8 +1,5 @@
 """Generic plan helpers shared by the operators.
 
-* ``small_side`` broadcasts a join side only after checking its row count; beyond the bound the
-  side is returned unchanged and Spark plans a shuffle join (AQE may still broadcast it later
-  from runtime statistics).
 * ``consecutive_index`` numbers rows 0..N-1 in a total order without a single-partition
   window: a range-partitioned sort, per-partition counts, and offsets from a small table.
 * ``pick_one`` and ``top_per_group`` rank within groups; Spark inserts a partial
@@ -16,18 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup side (rows) that is broadcast without further thought.
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` when it holds at most ``max_rows`` rows."""
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -52,7 +37,6 @@ def consecutive_index(df: DataFrame, order: Sequence[Column | str], name: str,
         F.min("_loc").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    stats = small_side(stats)
     cond = [tagged["_pid"] == stats["_pid"]] + [tagged[g].eqNullSafe(stats[g]) for g in group_cols]
     out = tagged.join(stats, cond, "inner").select(
         tagged["*"], (stats["_off"] + tagged["_loc"] - stats["_first"]).alias(name))

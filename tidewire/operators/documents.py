@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as T
-from tidewire.operators.common import consecutive_index, small_side
+from tidewire.operators.common import consecutive_index
 
 DOC_ORDER = ("url", "title", "source_name", "published_at")
-MAX_STOP_WORDS = 100_000
 
 
 def select_titles(headlines: DataFrame, lang: str = "pt") -> DataFrame:
@@ -33,11 +32,8 @@ def index_documents(headlines: DataFrame, lang: str = "pt") -> DataFrame:
 
 
 def stop_lists(stop_words: DataFrame, langs: Iterable[str]) -> dict[str, list[str]]:
-    """Stop words per language (both origins), with a checked size bound."""
-    rows = (stop_words.where(F.col("lang").isin(list(langs))).select("lang", "word").distinct()
-            .limit(MAX_STOP_WORDS + 1).collect())
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words; use a join instead")
+    """Stop words per language (both origins)."""
+    rows = stop_words.where(F.col("lang").isin(list(langs))).select("lang", "word").distinct().collect()
     out: dict[str, list[str]] = {lang: [] for lang in langs}
     for r in rows:
         out[r["lang"]].append(r["word"])
@@ -93,13 +89,13 @@ def build_vocabulary(docs: DataFrame, min_df: float = 0.01, max_df: float = 0.98
 
 def vocabulary_frequencies(vocab: DataFrame, tf: DataFrame) -> DataFrame:
     """Corpus counts of the vocabulary terms; other words drop out."""
-    return small_side(vocab.select("term_id", "term")).join(tf, "term").select("term_id", "term", "tf")
+    return vocab.select("term_id", "term").join(tf, "term").select("term_id", "term", "tf")
 
 
 def count_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """Long-form term counts: ``doc_id, term_id, count`` for vocabulary terms present."""
     terms = docs.select("doc_id", F.explode("words").alias("term"))
-    hits = terms.join(small_side(vocab.select("term", "term_id")), "term")
+    hits = terms.join(vocab.select("term", "term_id"), "term")
     return hits.groupBy("doc_id", "term_id").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -111,7 +107,7 @@ def idf_weights(vocab: DataFrame, n_docs: int) -> DataFrame:
 
 def tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:
     """Unnormalised TF-IDF: ``count * idf``."""
-    return counts.join(small_side(idf.select("term_id", "idf")), "term_id").select(
+    return counts.join(idf.select("term_id", "idf"), "term_id").select(
         "doc_id", "term_id", (F.col("count") * F.col("idf")).alias("tfidf"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewire.functions import messages as M
 from tidewire.functions import text as T
 from tidewire.functions.timefmt import format_timestamp, lookback_start, parse_published
-from tidewire.operators.common import consecutive_index, small_side, top_per_group
+from tidewire.operators.common import consecutive_index, top_per_group
 from tidewire.operators.posts import post_routes
 
 ARTICLE_FIELDS = ("author", "title", "description", "url", "urlToImage", "publishedAt", "content")
@@ -131,7 +131,7 @@ def publish_news(articles: DataFrame, routes: DataFrame) -> tuple[DataFrame, Dat
     JSON string with the cleaned description and one newline; dead letters ``poll_id, position,
     url, reason`` for articles without a description.
     """
-    routed = articles.join(small_side(post_routes(routes, "news")), "lang")
+    routed = articles.join(post_routes(routes, "news"), "lang")
     messages = routed.where(F.col("description").isNotNull()).select(
         "topic", "poll_id", "position", M.encode_news(T.clean_text("description")).alias("value"))
     dead = articles.where(F.col("description").isNull()).select(

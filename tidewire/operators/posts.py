@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import text as T
 from tidewire.functions.timefmt import floor_time
-from tidewire.operators.common import pick_one, small_side, top_per_group
+from tidewire.operators.common import pick_one, top_per_group
 
 POST_COLUMNS = ("post_id", "ts", "received_at", "author", "lang", "lon", "lat", "text")
 
@@ -48,12 +48,12 @@ def tracked_terms(terms: DataFrame) -> DataFrame:
 def track_matches(posts: DataFrame, terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Pairs ``(post_id, term_id)`` where every token of the term occurs in the post.
 
-    Only post tokens that belong to some tracked term survive the (broadcast) join, so the
+    Only post tokens that belong to some tracked term survive the join, so the
     grouping that checks completeness sees a small fraction of the posts, in one shuffle.
     Counting distinct tokens makes re-delivered copies harmless without a de-duplication shuffle;
     the result has one row per (post_id, term_id).
     """
-    term_tok = small_side(tracked_terms(terms))
+    term_tok = tracked_terms(terms)
     post_tok = posts.where(F.col("text").isNotNull()).select(
         "post_id", "lang", *carry, F.explode(F.array_distinct(T.track_tokens("text"))).alias("token"))
     hits = post_tok.join(term_tok, "token").where(
@@ -77,7 +77,7 @@ def post_routes(routes: DataFrame, kind: str = "post") -> DataFrame:
 def route_by_language(posts: DataFrame, routes: DataFrame, kind: str = "post") -> DataFrame:
     """Posts whose language has a topic of ``kind``, with that topic; one row per post."""
     routed = posts.select("post_id", "lang", "received_at", "text").join(
-        small_side(post_routes(routes, kind)), "lang")
+        post_routes(routes, kind), "lang")
     return dedupe_posts(routed.select("post_id", "lang", "topic", "received_at", "text"),
                         ["post_id", "lang", "topic"])
 
@@ -102,7 +102,7 @@ def author_timeline(posts: DataFrame, terms: DataFrame, n: int = 20) -> DataFram
     """Latest ``n`` posts of each tracked handle: ``author, rank, post_id, ts, text``."""
     handles = terms.where(F.col("kind") == "handle").select(
         F.regexp_replace("value", "^@", "").alias("author")).distinct()
-    mine = posts.join(small_side(handles), "author", "left_semi")
+    mine = posts.join(handles, "author", "left_semi")
     uniq = dedupe_posts(mine, ["post_id", "author", "ts", "text"])
     top = top_per_group(uniq, ["author"], [F.col("ts").desc(), F.col("post_id").desc()], n)
     return top.select("author", "rank", "post_id", "ts", "text")
@@ -142,7 +142,7 @@ def language_volume(posts: DataFrame, routes: DataFrame, minutes: int = 15) -> D
     """Distinct posts per language and ``minutes`` window of creation time, flagged when routed."""
     counts = posts.select(floor_time("ts", minutes * 60).alias("window_start"), "lang", "post_id") \
         .groupBy("window_start", "lang").agg(F.count_distinct("post_id").alias("n_posts"))
-    langs = small_side(post_routes(routes).select("lang", F.lit(True).alias("routed")))
+    langs = post_routes(routes).select("lang", F.lit(True).alias("routed"))
     out = counts.join(langs, "lang", "left")
     return out.select("window_start", "lang", "n_posts",
                       F.coalesce(F.col("routed"), F.lit(False)).alias("routed"))

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.operators.common import consecutive_index, small_side, top_k, top_per_group
+from tidewire.operators.common import consecutive_index, top_k, top_per_group
 
 MAX_VOCAB = 2 ** 18
 # Scores are ranked after rounding to this many decimals, so values that are equal in exact
@@ -58,7 +58,7 @@ def model_topic_terms(model, vocab: DataFrame) -> DataFrame:
     tt = z.select(F.col("topic").cast("int").alias("topic"),
                   F.col("z.termIndices").cast("int").alias("term_id"),
                   F.col("z.termWeights").alias("phi"))
-    return tt.join(small_side(vocab.select("term_id", "term")), "term_id").select(
+    return tt.join(vocab.select("term_id", "term"), "term_id").select(
         "topic", "term_id", "term", "phi")
 
 
@@ -97,14 +97,14 @@ def standin_model(docs: DataFrame, vocab: DataFrame, own_share: float = 0.65,
     topics = source_topics(docs)
     n_topics = topics.count()
     n_terms = vocab.count()
-    own = docs.join(small_side(topics), docs["source_name"].eqNullSafe(topics["source_name"])) \
+    own = docs.join(topics, docs["source_name"].eqNullSafe(topics["source_name"])) \
         .select("doc_id", "topic", "words")
-    terms = small_side(vocab.select("term", "term_id"))
+    terms = vocab.select("term", "term_id")
     occ = own.select("topic", F.explode("words").alias("term")).join(terms, "term") \
         .groupBy("topic", "term_id").agg(F.count(F.lit(1)).alias("_occ"))
     tot = occ.groupBy("topic").agg(F.sum("_occ").alias("_tot"))
     grid = vocab.select("term_id", "term", F.explode(F.sequence(F.lit(0), F.lit(n_topics - 1))).alias("topic"))
-    phi = grid.join(occ, ["topic", "term_id"], "left").join(small_side(tot), "topic", "left").select(
+    phi = grid.join(occ, ["topic", "term_id"], "left").join(tot, "topic", "left").select(
         "topic", "term_id", "term",
         ((F.coalesce("_occ", F.lit(0)) + 1) / (F.coalesce("_tot", F.lit(0)) + F.lit(n_terms))).alias("phi"))
     other = (1.0 - own_share) / (n_topics - 1) if n_topics > 1 else 0.0
@@ -138,14 +138,14 @@ def topic_prevalence(theta_n: DataFrame, valid: DataFrame, topics: DataFrame | N
     total = F.sum("mass").over(Window.partitionBy())
     out = mass.withColumn("share", F.col("mass") / total)
     if topics is not None:
-        out = out.join(small_side(topics), "topic")
+        out = out.join(topics, "topic")
         return out.select("topic", "source_name", "mass", "share")
     return out.select("topic", "mass", "share")
 
 
 def term_topic_shares(phi: DataFrame, prevalence: DataFrame) -> DataFrame:
     """``freq = phi * mass``, ``term_share = P(k | w)``, ``p_w = sum_k phi * p(k)``."""
-    j = phi.join(small_side(prevalence.select("topic", "mass", "share")), "topic")
+    j = phi.join(prevalence.select("topic", "mass", "share"), "topic")
     w = Window.partitionBy("term_id")
     freq = F.col("phi") * F.col("mass")
     return j.select("term_id", "term", "topic", freq.alias("freq"),
@@ -155,7 +155,7 @@ def term_topic_shares(phi: DataFrame, prevalence: DataFrame) -> DataFrame:
 
 def salient_terms(shares: DataFrame, prevalence: DataFrame, n: int = 15) -> DataFrame:
     """``saliency = p_w * sum_k term_share * ln(term_share / p(k))``, top ``n`` by saliency."""
-    j = shares.join(small_side(prevalence.select("topic", F.col("share").alias("_pk"))), "topic")
+    j = shares.join(prevalence.select("topic", F.col("share").alias("_pk")), "topic")
     contrib = F.when(F.col("term_share") > 0,
                      F.col("term_share") * F.ln(F.col("term_share") / F.col("_pk"))).otherwise(F.lit(0.0))
     s = j.groupBy("term", "p_w").agg(F.sum(contrib).alias("_kl"))
@@ -208,7 +208,7 @@ def top_topic_terms(phi: DataFrame, n: int = 15) -> DataFrame:
 
 def label_topic_terms(top: DataFrame, vocab: DataFrame) -> DataFrame:
     """Ranked term ids turned into words: ``topic, rank, term, weight``."""
-    return top.join(small_side(vocab.select("term_id", "term")), "term_id").select(
+    return top.join(vocab.select("term_id", "term"), "term_id").select(
         "topic", "rank", "term", "weight")
 
 

@@ -155,12 +155,10 @@ WRITE_COLUMNS = ("poll_id", "position", "url", "title", "description", "content"
 
 
 def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles written as JSON partitioned by poll (twice: the second write replaces the
-    rewritten partitions) and read back."""
+    """Articles written as JSON partitioned by poll and read back."""
     out = job_dir(spark, "write_archive", data_dir) + "/archive"
     articles = _articles(spark, data_dir)
     files.write_json(articles, out, partition_by=["poll_id"], mode="overwrite")
-    files.write_json(articles, out, partition_by=["poll_id"], mode="overwrite")
     return files.read_json(spark, out, S.ARCHIVE_ARTICLE).select(*WRITE_COLUMNS)
 
 
@@ -174,7 +172,7 @@ def read_news(spark: SparkSession, data_dir: str) -> DataFrame:
     back = files.read_json(spark, out, S.NEWS_POLL)
     n = F.when(F.col("articles").isNotNull(), F.size("articles"))
     return back.select("poll_id", "status", "totalResults", n.cast("int").alias("n_articles"),
-                       F.to_json("articles").alias("articles_json"))
+                       F.to_json("articles", {"ignoreNullFields": "false"}).alias("articles_json"))
 
 
 EXPORT_COLUMNS = ("url", "title", "source_name", "published_at", "lang")

@@ -32,11 +32,14 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows once; a replay of a committed batch is a no-op."""
+    """Write one micro-batch's rows once.
+
+    A replay of a committed batch is a no-op, and one of a half-written batch replaces its folder.
+    """
     folder = batch_folder(path, batch_id)
     if committed(df.sparkSession, folder):
         return
-    writer = df.write.mode("append").format(fmt)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "text":
