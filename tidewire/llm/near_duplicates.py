@@ -127,10 +127,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     profiles = stored(docs.mapInArrow(_profiles(width), _PROFILE), "shingle-profiles")
     keys = ["n_shingles", "set_a", "set_b"]
     linkable = profiles.where("n_shingles > 0 and doc_id is not null")
-    classes = linkable.groupBy(keys).agg(F.min("doc_id").alias("leader"))
-    members = stored(linkable.join(classes, keys).select(
-        "doc_id", "n_shingles", "leader", F.when(F.col("doc_id") == F.col("leader"), F.col("bands")).alias("bands")),
-        "shingle-classes")
+    classes = stored(linkable.groupBy(keys).agg(F.min("doc_id").alias("leader"), F.count("*").alias("rows")).where(
+        "rows > 1").drop("rows"), "shingle-classes")
+    members = linkable.join(classes, keys, "left").withColumn("leader", F.coalesce("leader", "doc_id"))
     leaders = members.where("doc_id = leader")
 
     buckets = leaders.select("doc_id", F.explode("bands").alias("bucket"))
