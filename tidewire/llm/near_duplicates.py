@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import parts
 from tidewire.llm.components import connected_components
 from tidewire.llm.shingles import mix, shingle_sets
 from tidewire.llm.storage import stored
@@ -60,7 +61,7 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 def _profiles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sizes, sums, xors, bands = [], [], [], []
             for s in shingle_sets(batch.column(1).to_pylist(), width):
                 sizes.append(len(s))
@@ -79,7 +80,7 @@ def _profiles(width: int):
 
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), width)]
             yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
     return run

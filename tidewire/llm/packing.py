@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import parts
 from tidewire.llm.tokenizing import encoder
 from tidewire.session import job_dir
 
@@ -31,24 +32,22 @@ def _pieces(vocabulary: str, end_id: int, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
         end = np.array([end_id], words.dtype).tobytes()
-        for batch in batches:
-            for part in range(0, batch.num_rows, 256):
-                rows = batch.slice(part, 256)
-                source, start, length, total, ids = [], [], [], [], []
-                for i, text in enumerate(rows.column(1).to_pylist()):
-                    encoded = np.frombuffer(words.encode(text) + end, words.dtype).astype("<u4")
-                    at = 0
-                    for n in piece_lengths(len(encoded), limit):
-                        source.append(i)
-                        start.append(at)
-                        length.append(n)
-                        total.append(len(encoded))
-                        ids.append(encoded[at:at + n].tobytes())
-                        at += n
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(source, pa.int32())), *(pa.array(x, pa.int64()) for x in (start, length, total)),
-                     pa.array(ids, pa.binary())],
-                    names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        for rows in parts(batches):
+            source, start, length, total, ids = [], [], [], [], []
+            for i, text in enumerate(rows.column(1).to_pylist()):
+                encoded = np.frombuffer(words.encode(text) + end, words.dtype).astype("<u4")
+                at = 0
+                for n in piece_lengths(len(encoded), limit):
+                    source.append(i)
+                    start.append(at)
+                    length.append(n)
+                    total.append(len(encoded))
+                    ids.append(encoded[at:at + n].tobytes())
+                    at += n
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(source, pa.int32())), *(pa.array(x, pa.int64()) for x in (start, length, total)),
+                 pa.array(ids, pa.binary())],
+                names=["doc_id", "start", "length", "doc_tokens", "ids"])
     return run
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidewire.llm.batches import parts
 from tidewire.llm.shingles import batches, byte_spans, mix, window_hashes, word_spans
 
 #: Largest share of a text's characters inside word windows that occur more than once in it.
@@ -99,18 +100,16 @@ def measure(texts: Sequence[str | None]) -> Iterator[dict[str, np.ndarray]]:
 
 
 def _measured(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
+    for batch in parts(rows):
         for_text = list(measure(batch.column(1).to_pylist()))
-        if for_text:
-            columns = {k: pa.array(np.concatenate([x[k] for x in for_text])) for k in for_text[0]}
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], names=["doc_id", *columns])
+        columns = {k: pa.array(np.concatenate([x[k] for x in for_text])) for k in for_text[0]}
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], names=["doc_id", *columns])
 
 
 def _passing(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
-        if batch.num_rows:
-            kept = np.concatenate([x["kept"] for x in measure(batch.column("text").to_pylist())])
-            yield batch.filter(pa.array(kept))
+    for batch in parts(rows):
+        kept = np.concatenate([x["kept"] for x in measure(batch.column("text").to_pylist())])
+        yield batch.filter(pa.array(kept))
 
 
 def repetition_measures(docs: DataFrame) -> DataFrame:

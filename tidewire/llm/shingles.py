@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 #: Bytes of text that are hashed together; a longer text forms a batch of its own.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 250_000
 
 SPACES = b" \t\n\v\f\r"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
