@@ -62,3 +62,13 @@ def test_json_archive_overwrites_only_rewritten_partitions(spark, data_root, scr
     files.write_json(arts.where(F.col("polled_at") >= "2024-03-10"), out, partition_by=["poll_id"], mode="overwrite")
     back = files.read_json(spark, out, S.ARCHIVE_ARTICLE).select(*arts.columns)
     assert back.exceptAll(arts).count() == 0 and arts.exceptAll(back).count() == 0
+
+
+def test_publishing_nothing_gives_no_rows(spark, scratch, data_root):
+    from tidewire.plans import news
+    from tidewire.sources.tables import read_table
+    source = f"{data_root}/sf0.001"
+    read_table(spark, source, "news_polls").where("false").write.parquet(scratch + "/news_polls.parquet")
+    read_table(spark, source, "topic_routes").write.parquet(scratch + "/topic_routes.parquet")
+    published = news.publish_news(spark, scratch)
+    assert published.columns == ["topic", "poll_id", "position", "value"] and published.count() == 0

@@ -40,10 +40,19 @@ def test_shares_saliency_relevance_distance(fixed):
     assert [sal[t] for t in "xyz"] == pytest.approx([0.099531, 0.004800, 0.111217], abs=1e-6)
     rel = TM.relevant_terms(phi, shares, 0.6, 3).where("topic = 0").orderBy("rank").collect()
     assert [r["relevance"] for r in rel] == pytest.approx([-0.012213, -0.628938, -2.004809], abs=1e-6)
-    jsd = TM.topic_distances(phi, 2).first()
+    jsd = TM.topic_distances(phi).first()
     assert (jsd["topic_a"], jsd["topic_b"]) == (0, 1) and jsd["jsd"] == pytest.approx(0.230645, abs=1e-6)
 
 
+def test_distances_of_many_topics(spark):
+    # made-up topics that each put all their weight on one of three terms
+    phi = spark.range(200).selectExpr("int(id) AS topic", "explode(sequence(0, 2)) AS term_id").selectExpr(
+        "topic", "term_id", "double(int(topic % 3 = term_id)) AS phi")
+    rows = TM.topic_distances(phi).collect()
+    assert len(rows) == 200 * 199 // 2
+    assert all(r["jsd"] == pytest.approx(0 if (r["topic_a"] - r["topic_b"]) % 3 == 0 else math.log(2)) for r in rows)
+
+
 def test_valid_documents(spark):
     # made-up mixtures: two valid, three invalid
     rows = [(0, [0.5, 0.5]), (1, [0.0, 0.0]), (2, [0.5, 0.4]), (3, [float("nan"), 1.0]), (4, [0.5, 0.5000000001])]
@@ -94,5 +103,5 @@ def test_lda_laws_and_planted_topics(spark):
     per_doc = {r["doc_id"]: r["s"] for r in theta.groupBy("doc_id").agg(F.sum("theta").alias("s")).collect()}
     assert per_doc[200] == 0.0
     assert all(abs(v - 1) < 1e-6 for d, v in per_doc.items() if d != 200)
-    assert TM.topic_distances(phi, 2).first()["jsd"] > 0.05
+    assert TM.topic_distances(phi).first()["jsd"] > 0.05
     assert math.isfinite(model.logPerplexity(feats)) and model.logPerplexity(feats) > 0

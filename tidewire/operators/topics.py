@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -20,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tidewire.operators.common import consecutive_index, top_k, top_per_group
 
-MAX_VOCAB = 2 ** 18
 # Scores are ranked after rounding to this many decimals, so values that are equal in exact
 # arithmetic but differ in their last bits (summation order) tie and fall back to the term order.
 RANK_DIGITS = 12
@@ -28,12 +25,9 @@ RANK_DIGITS = 12
 
 # ------------------------------------------------------------------ LDA
 
-def vocabulary_list(vocab: DataFrame, max_terms: int = MAX_VOCAB) -> list[str]:
-    """Vocabulary terms in term_id order; bounded by the vocabulary size parameter."""
-    rows = vocab.select("term_id", "term").orderBy("term_id").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError("vocabulary larger than its size bound")
-    return [r["term"] for r in rows]
+def vocabulary_list(vocab: DataFrame) -> list[str]:
+    """Vocabulary terms in term_id order; the size given to ``build_vocabulary`` bounds them."""
+    return [r["term"] for r in vocab.select("term_id", "term").orderBy("term_id").collect()]
 
 
 def count_features(docs: DataFrame, terms: list[str]) -> DataFrame:
@@ -173,31 +167,21 @@ def relevant_terms(phi: DataFrame, shares: DataFrame, lam: float = 0.6, n: int =
         .select("topic", "rank", "term", "relevance")
 
 
-def topic_distances(phi: DataFrame, n_topics: int) -> DataFrame:
+def topic_distances(phi: DataFrame) -> DataFrame:
     """Jensen-Shannon divergence (natural log) for every topic pair ``a < b``.
 
-    The topic-term table is pivoted to one row per term with one column per topic, and all
-    pair sums are computed in one global aggregation (partial per partition), so no pairs are
-    materialised as rows.
+    ``phi`` holds every term of every topic.  Topics meet term by term, and the parts are summed
+    per pair before the shuffle, so what is moved grows with the pairs and not with the terms.
     """
-    wide = phi.groupBy("term_id").pivot("topic", list(range(n_topics))).agg(F.first("phi"))
-
-    def kl_part(p, m):
-        return F.when(p > 0, p * F.ln(p / m)).otherwise(F.lit(0.0))
-
-    sums = []
-    pairs = list(itertools.combinations(range(n_topics), 2))
-    for a, b in pairs:
-        pa = F.coalesce(F.col(str(a)), F.lit(0.0))
-        pb = F.coalesce(F.col(str(b)), F.lit(0.0))
-        m = (pa + pb) / 2
-        sums.append(F.sum(0.5 * kl_part(pa, m) + 0.5 * kl_part(pb, m)).alias(f"d_{a}_{b}"))
-    if not pairs:
-        return phi.sparkSession.createDataFrame([], "topic_a int, topic_b int, jsd double")
-    agg = wide.agg(*sums)
-    stack = ", ".join(f"{a}, {b}, d_{a}_{b}" for a, b in pairs)
-    return agg.selectExpr(f"stack({len(pairs)}, {stack}) AS (topic_a, topic_b, jsd)").select(
-        F.col("topic_a").cast("int"), F.col("topic_b").cast("int"), "jsd")
+    a = phi.select("term_id", F.col("topic").alias("topic_a"), F.col("phi").alias("_a"))
+    b = phi.select("term_id", F.col("topic").alias("topic_b"), F.col("phi").alias("_b"))
+    middle = (F.col("_a") + F.col("_b")) / 2
+
+    def part(p):
+        return F.when(p > 0, p * F.ln(p / middle)).otherwise(F.lit(0.0)) / 2
+
+    return a.join(b, "term_id").where("topic_a < topic_b").groupBy("topic_a", "topic_b").agg(
+        F.sum(part(F.col("_a")) + part(F.col("_b"))).alias("jsd"))
 
 
 def top_topic_terms(phi: DataFrame, n: int = 15) -> DataFrame:

@@ -141,7 +141,7 @@ def publish_news(spark: SparkSession, data_dir: str) -> DataFrame:
     messages.select("topic", F.lit(None).cast("binary").alias("key"),
                     F.encode("value", "UTF-8").alias("value"), "poll_id", "position") \
         .write.partitionBy("topic").parquet(out + "/topics")
-    back = spark.read.parquet(out + "/topics")
+    back = spark.read.schema("key binary, value binary, poll_id long, position int, topic string").parquet(out + "/topics")
     return back.select("topic", "poll_id", "position", F.col("value").cast("string").alias("value"))
 
 

@@ -60,11 +60,11 @@ def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standin(spark: SparkSession, data_dir: str):
     docs, _, vocab = features(spark, data_dir)
-    topics, phi, theta, n_topics = TM.standin_model(docs, vocab)
+    topics, phi, theta, _ = TM.standin_model(docs, vocab)
     theta_n = TM.attach_doc_lengths(theta, D.doc_lengths(docs))
     valid = TM.filter_valid_docs(theta_n)
     prev = TM.topic_prevalence(theta_n, valid, topics)
-    return docs, vocab, topics, phi, theta_n, valid, prev, n_topics
+    return docs, vocab, topics, phi, theta_n, valid, prev
 
 
 def attach_doc_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,26 +84,26 @@ def topic_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each term's frequency splits across stand-in topics."""
-    _, _, _, phi, _, _, prev, _ = _standin(spark, data_dir)
+    _, _, _, phi, _, _, prev = _standin(spark, data_dir)
     return TM.term_topic_shares(phi, prev).select("term", "topic", "freq", "term_share", "p_w")
 
 
 def salient_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most salient terms."""
-    _, _, _, phi, _, _, prev, _ = _standin(spark, data_dir)
+    _, _, _, phi, _, _, prev = _standin(spark, data_dir)
     return TM.salient_terms(TM.term_topic_shares(phi, prev), prev, TOP_N)
 
 
 def relevant_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 terms per stand-in topic by relevance (lambda 0.6)."""
-    _, _, _, phi, _, _, prev, _ = _standin(spark, data_dir)
+    _, _, _, phi, _, _, prev = _standin(spark, data_dir)
     return TM.relevant_terms(phi, TM.term_topic_shares(phi, prev), 0.6, TOP_N)
 
 
 def topic_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jensen-Shannon divergence between stand-in topics."""
-    _, _, _, phi, *_, n_topics = _standin(spark, data_dir)
-    return TM.topic_distances(phi, n_topics)
+    _, _, _, phi, *_ = _standin(spark, data_dir)
+    return TM.topic_distances(phi)
 
 
 def top_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "term_topic_shares": shares,
         "salient_terms": TM.salient_terms(shares, prev, TOP_N),
         "relevant_terms": TM.relevant_terms(phi, shares, 0.6, TOP_N),
-        "topic_distances": TM.topic_distances(phi, K),
+        "topic_distances": TM.topic_distances(phi),
     }
     written = []
     for name, df in tables.items():
