@@ -134,3 +134,13 @@ def test_publishing_restarts_without_duplicate_messages(spark, scratch, data_roo
     want, _, _ = publishable_posts(lines, terms, routes)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_jobs_go_on_in_their_work_folder(spark, scratch):
+    from tidewire.plans import streams
+    # made-up relay lines that land between two runs of the job
+    for i, (line, want) in enumerate([("a b a", {"a": 2, "b": 1}), ("b c", {"a": 2, "b": 2, "c": 1})]):
+        spark.createDataFrame([(i, T0, line)], S.RELAY_LINE).coalesce(1).write.mode("append").parquet(
+            scratch + "/relay_lines.parquet")
+        totals = streams.running_token_counts(spark, scratch, scratch + "/work")
+        assert {r["token"]: r["n"] for r in totals.collect()} == want

@@ -2,6 +2,7 @@
 
 Each job runs its query with ``availableNow`` (process what has landed, then stop) and a
 checkpoint folder under the session's checkpoint directory, then returns its output read back.
+A job that is given the ``work_dir`` of an earlier run goes on where that run ended.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ POST_TOPICS = ("posts_pt", "posts_en")
 NEWS_TOPICS = ("news_pt", "news_en")
 
 
-def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Post topics subscribed from the earliest offset, key and value as text."""
-    out = job_dir(spark, "read_topic", data_dir)
+    out = work_dir or job_dir(spark, "read_topic", data_dir)
     records = subscribe(spark, table_path(data_dir, "topic_records"), POST_TOPICS)
     sinks.run_stream(L.expose_records(records), out + "/checkpoint", path=out + "/records")
     return spark.read.parquet(out + "/records")
@@ -41,9 +42,9 @@ READ_TOPIC_SQL = """SELECT topic, partition, "offset", timestamp, TRY(decode(key
   TRY(decode(value)) AS value_text FROM topic_records WHERE topic IN ('posts_pt', 'posts_en')"""
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The relayed lines read as a stream."""
-    out = job_dir(spark, "read_lines", data_dir)
+    out = work_dir or job_dir(spark, "read_lines", data_dir)
     lines = read_table_stream(spark, data_dir, "relay_lines", S.RELAY_LINE)
     sinks.run_stream(lines, out + "/checkpoint", path=out + "/lines")
     return spark.read.parquet(out + "/lines").select("seq", "arrived_at", "value")
@@ -52,8 +53,9 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_LINES_SQL = "SELECT seq, arrived_at, value FROM relay_lines"
 
 
-def _topic_counts(spark: SparkSession, data_dir: str, job: str, topics, decode) -> DataFrame:
-    out = job_dir(spark, job, data_dir)
+def _topic_counts(spark: SparkSession, data_dir: str, job: str, topics, decode,
+                  work_dir: str | None) -> DataFrame:
+    out = work_dir or job_dir(spark, job, data_dir)
     records = subscribe(spark, table_path(data_dir, "topic_records"), topics)
     texts = records.select("topic", "timestamp", decode("value").alias("text")).where(F.col("text").isNotNull())
     counts = SC.windowed_word_counts(texts)
@@ -63,14 +65,14 @@ def _topic_counts(spark: SparkSession, data_dir: str, job: str, topics, decode)
         .select("topic", "window_start", "word", "n")
 
 
-def live_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Words of post messages per topic and 15-second window, updated each trigger."""
-    return _topic_counts(spark, data_dir, "live_word_counts", POST_TOPICS, M.decode_post)
+    return _topic_counts(spark, data_dir, "live_word_counts", POST_TOPICS, M.decode_post, work_dir)
 
 
-def news_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Words of news messages per topic and 15-second window."""
-    return _topic_counts(spark, data_dir, "news_word_counts", NEWS_TOPICS, M.decode_news)
+    return _topic_counts(spark, data_dir, "news_word_counts", NEWS_TOPICS, M.decode_news, work_dir)
 
 
 def _topic_counts_sql(kind: str) -> str:
@@ -90,9 +92,9 @@ def _relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_stream(spark, data_dir, "relay_lines", S.RELAY_LINE)
 
 
-def running_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_token_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cumulative token counts over the relayed lines, the full state emitted each trigger."""
-    out = job_dir(spark, "running_token_counts", data_dir)
+    out = work_dir or job_dir(spark, "running_token_counts", data_dir)
     counts = SC.running_token_counts(_relay(spark, data_dir))
     sinks.run_stream(counts, out + "/checkpoint", mode="complete",
                      foreach_batch=sinks.BatchFolderSink(out + "/snapshots"))
@@ -103,9 +105,9 @@ RUNNING_TOKEN_COUNTS_SQL = """SELECT token, count(*) AS n FROM (
   SELECT unnest(list_filter(string_split(value, ' '), lambda x: x <> '')) AS token FROM relay_lines) GROUP BY token"""
 
 
-def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_hashtags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running top-10 hashtag board over the relayed lines; each trigger's board is handed on."""
-    out = job_dir(spark, "trending_hashtags", data_dir)
+    out = work_dir or job_dir(spark, "trending_hashtags", data_dir)
     counts = SC.running_hashtag_counts(_relay(spark, data_dir))
     board = sinks.BatchFolderSink(out + "/boards",
                                   lambda df, bid: SC.with_trigger_time(SC.board_of(df), bid))
@@ -121,10 +123,10 @@ TRENDING_HASHTAGS_SQL = """SELECT row_number() OVER (ORDER BY hashtag_count DESC
 ORDER BY hashtag_count DESC, hashtag LIMIT 10"""
 
 
-def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each trigger's full running token counts with its trigger time, as handed to a consumer
     (here: a snapshot table)."""
-    out = job_dir(spark, "write_snapshots", data_dir)
+    out = work_dir or job_dir(spark, "write_snapshots", data_dir)
 
     def to_table(df, batch_id, when):
         sinks.write_batch(SC.with_trigger_time(df, batch_id, when), out + "/snapshots", batch_id)
@@ -139,9 +141,9 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_stream(spark, data_dir, "feed_posts", S.POST)
 
 
-def streaming_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_dedupe_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Posts emitted the first time their id is seen on the live stream."""
-    out = job_dir(spark, "streaming_dedupe_posts", data_dir)
+    out = work_dir or job_dir(spark, "streaming_dedupe_posts", data_dir)
     uniq = SC.dedupe_stream(_feed_stream(spark, data_dir)).select("post_id", "ts", "author", "lang", "text")
     sinks.run_stream(uniq, out + "/checkpoint", path=out + "/posts")
     return spark.read.parquet(out + "/posts")
@@ -151,16 +153,16 @@ STREAMING_DEDUPE_POSTS_SQL = """SELECT DISTINCT ON (post_id) post_id, ts, author
 ORDER BY post_id, received_at, text NULLS LAST"""
 
 
-def event_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cleaned-word counts in closed 15-second event-time windows behind a 30-second watermark."""
-    out = job_dir(spark, "event_time_word_counts", data_dir)
+    out = work_dir or job_dir(spark, "event_time_word_counts", data_dir)
     counts = SC.event_time_word_counts(_feed_stream(spark, data_dir))
     sinks.run_stream(counts, out + "/checkpoint", mode="append", path=out + "/counts")
     return spark.read.parquet(out + "/counts")
 
 
-def _published(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    out = job_dir(spark, job, data_dir)
+def _published(spark: SparkSession, data_dir: str, job: str, work_dir: str | None) -> DataFrame:
+    out = work_dir or job_dir(spark, job, data_dir)
     lines = read_table_stream(spark, data_dir, "post_json")
     handler = PublishPosts(out, read_table(spark, data_dir, "track_terms"),
                            read_table(spark, data_dir, "topic_routes"))
@@ -168,20 +170,20 @@ def _published(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return sinks.read_batches(spark, out + "/messages").dropDuplicates(["file", "line_no"])
 
 
-def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tracked, routed posts from the landed JSON stream, cleaned and published per topic;
     bad lines dead-lettered and cleaned text appended to a log."""
-    return _published(spark, data_dir, "publish_posts").select("topic", "post_id", "value")
+    return _published(spark, data_dir, "publish_posts", work_dir).select("topic", "post_id", "value")
 
 
-def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The published post messages read back from their topic folders: ``topic, value``."""
-    return _published(spark, data_dir, "write_topic").select("topic", "value")
+    return _published(spark, data_dir, "write_topic", work_dir).select("topic", "value")
 
 
-def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_news(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """News polls streamed into an archive partitioned by poll, with per-poll totals."""
-    out = job_dir(spark, "ingest_news", data_dir)
+    out = work_dir or job_dir(spark, "ingest_news", data_dir)
     polls = read_table_stream(spark, data_dir, "news_polls", S.NEWS_POLL)
     sinks.run_stream(polls, out + "/checkpoint", foreach_batch=IngestNews(out))
     archive = files.read_json(spark, out + "/archive", S.ARCHIVE_ARTICLE)
