@@ -48,7 +48,8 @@ def test_merge_puts_new_polls_first(spark, data_root):
 def test_csv_round_trip_keeps_odd_values(spark, scratch):
     # made-up headline rows with nulls, empties, quotes, commas, breaks and blanks
     rows = [("u1", None, "s", "", "pt"), ("u2", "", None, "x", "pt"), ("u3", 'a "q", b', "s,t", "%", "en"),
-            ("u4", "line\nbreak\r\nmore", " lead", "trail ", "en"), ("u4", "line\nbreak\r\nmore", " lead", "trail ", "en")]
+            ("u4", "line\nbreak\r\nmore", " lead", "trail ", "en"), ("u4", "line\nbreak\r\nmore", " lead", "trail ", "en"),
+            ("u5", "\\N", "\\\\N", "\\", "en")]
     df = spark.createDataFrame(rows, S.HEADLINE)
     files.write_csv(df, scratch + "/csv")
     back = files.read_csv_strings(spark, scratch + "/csv", [f.name for f in S.HEADLINE.fields])

@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["posts", "news", "headlines", "topics", "landing", "streams"]
+MODULES = ["posts", "news", "headlines", "topics", "landing", "streams", "trends"]
 
 
 def _pairs():

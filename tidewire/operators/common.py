@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.session import checkpoint_root
+
+
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -26,6 +29,7 @@ def consecutive_index(df: DataFrame, order: Sequence[Column | str], name: str,
     executor loss.  A table with one row per (partition, group) turns them into consecutive
     positions; its size grows with the number of partitions, not with the data.
     """
+    checkpoint_root(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + _cols(order)
     tagged = (df.orderBy(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,54 +64,47 @@ def top_words_per_window(posts: DataFrame, lang: str = "en", seconds: int = 15,
     return top.select("window_start", "rank", "word", "n")
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most ``k`` counters (undercounts by at most n/(k+1))."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(k: int):
-    def summarise(batches):
-        acc = None
-        for pdf in batches:
-            vc = pdf["hashtag"].value_counts()
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-            if len(acc) > 4 * k:
-                acc = _misra_gries(acc, k)
-        if acc is not None and len(acc):
-            acc = _misra_gries(acc, k)
-            yield pd.DataFrame({"hashtag": acc.index.astype(str), "est": acc.values.astype("int64")})
-    return summarise
-
-
 def approx_top_hashtags(posts: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
     """Heavy-hitter hashtags with counts within ``eps`` times all hashtag occurrences.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/eps)`` counters; summaries are added
-    across partitions (mergeable summaries), so the shuffle carries at most that many rows per
-    partition however long-tailed the hashtags are.  Estimates never exceed the true count and
-    fall short of it by at most ``eps * T``.
+    Each partition keeps a frequent-items sketch, so the shuffle carries one sketch per partition
+    however long-tailed the hashtags are.  A sketch that tracks m items errs by at most 3.5 / m of
+    all occurrences; with fewer distinct hashtags than that it counts exactly.
     """
-    counters = math.ceil(1.0 / eps)
+    tracked = max(10_000, math.ceil(3.5 / eps))
     uniq = dedupe_posts(posts.where(F.col("text").isNotNull()), ["post_id", "text"])
     tags = uniq.select(F.explode(T.extract_hashtags("text")).alias("hashtag"))
-    summ = tags.mapInPandas(_summaries(counters), "hashtag string, est long")
-    merged = summ.groupBy("hashtag").agg(F.sum("est").alias("est"))
-    top = top_k(merged, [F.col("est").desc(), F.col("hashtag").asc()], k)
+    found = tags.agg(F.expr(f"approx_top_k(hashtag, {k}, {tracked})").alias("_top"))
+    items = found.select(F.inline("_top").alias("hashtag", "est"))
+    top = top_k(items, [F.col("est").desc(), F.col("hashtag").asc()], k)
     return top.select(F.col("rank").cast("int").alias("rank"), "hashtag", "est")
 
 
-def approx_distinct_authors(posts: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct authors per UTC hour.
+def author_sketches(posts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """A mergeable sketch of the distinct authors of each UTC hour: ``hour, sketch``.
 
-    Uses mergeable HLL sketches (``hll_sketch_agg``, 2^lg_k buckets, about 0.8% relative standard
-    error at ``lg_k=14``).  Small hours are counted in the sketch's coupon-list mode, which is
-    exact in practice, so the estimate holds for quiet hours as well as bursts.  Per-hour
-    sketches can be kept and unioned for longer ranges.
+    HLL sketches of 2^lg_k buckets err by about 0.8% at ``lg_k=14``, and count few authors
+    exactly, so the estimate holds for quiet hours as well as bursts.
     """
     hourly = posts.select(floor_time("ts", 3600).alias("hour"), "author")
-    sketches = hourly.groupBy("hour").agg(F.hll_sketch_agg("author", lg_k).alias("_sk"))
-    return sketches.select("hour", F.hll_sketch_estimate("_sk").cast("long").alias("est"))
+    return hourly.groupBy("hour").agg(F.hll_sketch_agg("author", lg_k).alias("sketch"))
+
+
+def merge_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
+    """One sketch per ``by`` that covers all authors of its ``sketches``."""
+    return sketches.groupBy(*by).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def trailing_authors(sketches: DataFrame, hours: int = 24) -> DataFrame:
+    """Distinct authors of each hour (``est``) and of the ``hours`` ending with it (``est_24h``),
+    read from the stored sketches alone."""
+    later = F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_later")
+    spread = sketches.select("hour", "sketch", later).select(
+        F.timestamp_seconds(F.unix_seconds("hour") + F.col("_later") * 3600).alias("hour"), "sketch")
+    ranges = merge_sketches(spread, ["hour"]).select("hour", F.hll_sketch_estimate("sketch").alias("est_24h"))
+    return sketches.join(ranges, "hour").select("hour", "sketch", F.hll_sketch_estimate("sketch").alias("est"), "est_24h")
+
+
+def approx_distinct_authors(posts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct authors per UTC hour: ``hour, est``."""
+    return author_sketches(posts, lg_k).select("hour", F.hll_sketch_estimate("sketch").cast("long").alias("est"))

@@ -7,12 +7,12 @@ ALL), and an upsert view keeps one current version per url.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions import messages as M
 from tidewire.functions import text as T
-from tidewire.functions.timefmt import format_timestamp, lookback_start, parse_published
+from tidewire.functions.timefmt import floor_time, format_timestamp, lookback_start, parse_iso_utc, parse_published
 from tidewire.operators.common import consecutive_index, top_per_group
 from tidewire.operators.posts import post_routes
 
@@ -71,6 +71,54 @@ def search_articles(articles: DataFrame, phrase: str, lang: str, start: str, end
     return articles.where((F.col("lang") == lang) & in_range & hit)
 
 
+def matching_articles(polls: DataFrame, archive: DataFrame, minutes: int = 15) -> DataFrame:
+    """What each poll finds among the articles published in the ``minutes`` before it:
+    ``poll_id, page, url, publishedAt, at``.
+
+    Articles match by language and phrase (``query`` without its quotes).  Polls meet only articles
+    of their own time slots, by an equality join.
+    """
+    slot = minutes * 60
+    start = lookback_start("polled_at", minutes)
+    published = archive.select("lang", "url", "publishedAt", parse_iso_utc("publishedAt").alias("at"),
+                               "title", "description", "content").where(F.col("at").isNotNull())
+    searches = polls.select(
+        "poll_id", "page", "lang", start.alias("since"), F.col("polled_at").alias("until"),
+        F.lower(F.regexp_replace("query", '^"|"$', "")).alias("phrase"),
+        F.explode(F.array_distinct(F.array(floor_time(start, slot), floor_time("polled_at", slot)))).alias("slot"))
+    pairs = published.withColumn("slot", floor_time("at", slot)).join(searches, ["lang", "slot"])
+    named = [F.coalesce(F.lower(c).contains(F.col("phrase")), F.lit(False)) for c in ("title", "description", "content")]
+    hits = pairs.where((F.col("at") >= F.col("since")) & (F.col("at") < F.col("until")) & (named[0] | named[1] | named[2]))
+    return hits.select("poll_id", "page", "url", "publishedAt", "at")
+
+
+def result_pages(hits: DataFrame, page_size: int = 100) -> DataFrame:
+    """The page each poll asks for, newest articles first, then by url; ``total_results`` counts a
+    poll's matches on all pages."""
+    poll = Window.partitionBy("poll_id")
+    ranked = hits.select("poll_id", "page", "url", "publishedAt",
+                         F.row_number().over(poll.orderBy(F.col("at").desc(), F.col("url"))).alias("rank"),
+                         F.count(F.lit(1)).over(poll).alias("total_results"))
+    last = F.col("page") * page_size
+    return ranked.where((F.col("rank") > last - page_size) & (F.col("rank") <= last)).select(
+        "poll_id", "rank", "url", "publishedAt", "total_results")
+
+
+def description_changes(articles: DataFrame) -> DataFrame:
+    """Each poll's description of a url that differs from the poll's before it, with both versions.
+
+    Where a poll returns a url more than once, its first element counts.
+    """
+    versions = articles.where(F.col("url").isNotNull()).groupBy("url", "poll_id").agg(
+        F.min("polled_at").alias("polled_at"), F.min_by("description", "position").alias("description"))
+    by_time = Window.partitionBy("url").orderBy("polled_at", "poll_id")
+    pairs = versions.withColumn("old", F.lag(F.struct("poll_id", "description")).over(by_time))
+    changed = pairs.where(F.col("old").isNotNull() & ~F.col("old.description").eqNullSafe(F.col("description")))
+    return changed.select("url", F.col("polled_at").alias("changed_at"), F.col("old.poll_id").alias("old_poll_id"),
+                          F.col("poll_id").alias("new_poll_id"), F.col("old.description").alias("old_description"),
+                          F.col("description").alias("new_description"))
+
+
 def lookback_bounds(polls: DataFrame, minutes: int = 15) -> DataFrame:
     """The half-open look-back range of each poll and its request strings."""
     start = lookback_start("polled_at", minutes)
@@ -110,6 +158,11 @@ def upsert_archive(batch: DataFrame, archive: DataFrame | None = None) -> DataFr
     recs = archive_records(batch)
     if archive is not None:
         recs = recs.unionByName(archive.select("url", "version", "first_seen", "elements"))
+    return merge_records(recs)
+
+
+def merge_records(recs: DataFrame) -> DataFrame:
+    """One archive record per url out of any number of partial ones."""
     v = F.col("version")
     rank_key = F.struct(v.polled_at, v.poll_id, -v.position)
     return recs.groupBy("url").agg(

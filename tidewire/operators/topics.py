@@ -70,6 +70,23 @@ def document_topics(model, features: DataFrame) -> DataFrame:
     return t.select("doc_id", F.posexplode("_d").alias("topic", "theta"))
 
 
+def topic_trend(model, vocab: DataFrame, docs: DataFrame, n_terms: int = 15) -> DataFrame:
+    """Daily share of each topic in ``docs`` (``doc_id, day, words``), and how many it leads.
+
+    Documents without a vocabulary word are left out; of equally probable topics the first leads.
+    """
+    mixtures = model.transform(count_features(docs, vocabulary_list(vocab))).select(
+        "doc_id", vector_to_array("topicDistribution").alias("_d")).where(F.array_max("_d") > 0)
+    leading = F.array_position("_d", F.array_max("_d")) - 1
+    scored = mixtures.join(docs.select("doc_id", "day"), "doc_id").select(
+        "day", leading.alias("leading"), F.posexplode("_d").alias("topic", "theta"))
+    daily = scored.groupBy("day", "topic").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.avg("theta").alias("share"),
+        F.count_if(F.col("leading") == F.col("topic")).alias("n_leading"))
+    return daily.join(heaviest_terms(model_topic_terms(model, vocab), n_terms).select("topic", "terms"), "topic").select(
+        "day", "topic", "n_articles", "share", "n_leading", "terms")
+
+
 # ------------------------------------------------------------------ stand-in model
 
 def source_topics(docs: DataFrame) -> DataFrame:

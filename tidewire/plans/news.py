@@ -10,7 +10,9 @@ from tidewire.operators import news as N
 from tidewire.plans.sqlparts import clean_sql
 from tidewire.session import job_dir
 from tidewire.sources import files
-from tidewire.sources.tables import read_table
+from tidewire.sources.tables import read_table, read_table_stream
+from tidewire.streaming import sinks
+from tidewire.streaming.publish import SearchNews
 
 POLLS = "news_polls"
 FLAT_COLUMNS = ("poll_id", "position", "lang", "source_id", "source_name", "author", "title",
@@ -119,9 +121,16 @@ UPSERT_COLUMNS = ("url", "poll_id", "polled_at", "first_seen", "times_seen", "la
                   "description", "publishedAt", "content")
 
 
-def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per article url."""
-    return N.archive_view(N.upsert_archive(_articles(spark, data_dir))).select(*UPSERT_COLUMNS)
+def archive_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One current row per article url.
+
+    Each batch of polls adds its own version of every url it has to the stored archive; reading
+    the archive merges them.
+    """
+    out = work_dir or job_dir(spark, "archive_upsert", data_dir)
+    sink = sinks.BatchFolderSink(out + "/archive", lambda polls, _: N.upsert_archive(N.flatten_articles(polls)))
+    sinks.run_stream(read_table_stream(spark, data_dir, POLLS, S.NEWS_POLL), out + "/checkpoint", foreach_batch=sink)
+    return N.archive_view(N.merge_records(sinks.read_batches(spark, out + "/archive"))).select(*UPSERT_COLUMNS)
 
 
 ARCHIVE_UPSERT_SQL = f"""WITH {FLAT_SQL},
@@ -133,6 +142,48 @@ ranked AS (
 SELECT {', '.join(UPSERT_COLUMNS)} FROM ranked WHERE rn = 1"""
 
 
+def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles whose description changed between polls, with both versions."""
+    return N.description_changes(_articles(spark, data_dir))
+
+
+ARCHIVE_CHANGES_SQL = f"""WITH {FLAT_SQL},
+v AS (SELECT url, poll_id, polled_at, description FROM flat WHERE url IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY url, poll_id ORDER BY position) = 1),
+c AS (SELECT url, polled_at AS changed_at, lag(poll_id) OVER w AS old_poll_id, poll_id AS new_poll_id,
+             lag(description) OVER w AS old_description, description AS new_description
+      FROM v WINDOW w AS (PARTITION BY url ORDER BY polled_at, poll_id))
+SELECT * FROM c WHERE old_poll_id IS NOT NULL AND old_description IS DISTINCT FROM new_description"""
+
+
+def scheduled_news_search(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          live_s: float | None = None, every: str = "15 minutes") -> DataFrame:
+    """Each poll's page of the articles published in the 15 minutes before it, archived once.
+
+    Searches the polls that have landed, or, given ``live_s``, those that land in so many seconds,
+    ``every`` interval.  The number of matches of every poll is kept beside the pages.
+    """
+    out = work_dir or job_dir(spark, "scheduled_news_search", data_dir)
+    archive = N.archive_view(N.upsert_archive(_articles(spark, data_dir)))
+    sinks.run_stream(read_table_stream(spark, data_dir, POLLS, S.NEWS_POLL), out + "/checkpoint",
+                     foreach_batch=SearchNews(out, archive), live_s=live_s, every=every)
+    return sinks.read_batches(spark, out + "/pages").drop("batch_id")
+
+
+SCHEDULED_NEWS_SEARCH_SQL = f"""WITH archive AS ({ARCHIVE_UPSERT_SQL}),
+a AS (SELECT *, try_strptime(publishedAt, '%Y-%m-%dT%H:%M:%SZ') AS published FROM archive
+      WHERE regexp_full_match(publishedAt, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\dZ')),
+p AS (SELECT *, lower(regexp_replace(query, '^"|"$', '', 'g')) AS phrase FROM news_polls),
+m AS (SELECT p.poll_id, p.page, a.url, a.publishedAt,
+             row_number() OVER (PARTITION BY p.poll_id ORDER BY published DESC, a.url)::INTEGER AS rank,
+             count(*) OVER (PARTITION BY p.poll_id) AS total_results
+      FROM p JOIN a ON a.lang = p.lang AND published >= p.polled_at - INTERVAL 15 MINUTE AND published < p.polled_at
+       AND (coalesce(contains(lower(a.title), phrase), false) OR coalesce(contains(lower(a.description), phrase), false)
+            OR coalesce(contains(lower(a.content), phrase), false)))
+SELECT poll_id, rank, url, publishedAt, total_results FROM m
+WHERE rank > (page - 1) * 100 AND rank <= page * 100"""
+
+
 def publish_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned descriptions published to the news topic of their language."""
     messages, dead = N.publish_news(_articles(spark, data_dir), read_table(spark, data_dir, "topic_routes"))

@@ -10,6 +10,7 @@ from tidewire.functions import text as T
 from tidewire.operators import counts as C
 from tidewire.operators import posts as P
 from tidewire.plans.sqlparts import UNIQUE_POSTS, clean_sql, floor_sql, q, words_sql
+from tidewire.session import job_dir
 from tidewire.sources.tables import read_table
 
 FEED = "feed_posts"
@@ -187,8 +188,10 @@ SELECT author, rank, post_id, ts, text FROM (
 
 
 def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts behind a 30-second event-time watermark, in arrival order."""
-    return P.late_posts(_feed(spark, data_dir))
+    """Posts behind a 30-second event-time watermark, in arrival order, put into quarantine."""
+    quarantine = job_dir(spark, "late_posts", data_dir) + "/quarantine"
+    P.late_posts(_feed(spark, data_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 LATE_POSTS_SQL = f"""WITH {UNIQUE_POSTS},

@@ -16,11 +16,12 @@ from tidewire.functions import text as T
 from tidewire.plans.sqlparts import UNIQUE_POSTS, clean_sql
 from tidewire.operators import landing as L
 from tidewire.operators import news as N
-from tidewire.operators.posts import dedupe_posts
+from tidewire.operators.posts import dedupe_posts, late_posts
 from tidewire.plans.news import FLAT_SQL
+from tidewire.plans.posts import FRAME_LINES_SQL
 from tidewire.session import job_dir
 from tidewire.sources import files
-from tidewire.sources.tables import read_table, read_table_stream, table_path
+from tidewire.sources.tables import read_table, read_table_stream, stream_lines, stream_parquet, table_path
 from tidewire.sources.topics import read_topic as subscribe
 from tidewire.streaming import counts as SC
 from tidewire.streaming import sinks
@@ -28,6 +29,8 @@ from tidewire.streaming.publish import IngestNews, PublishPosts
 
 POST_TOPICS = ("posts_pt", "posts_en")
 NEWS_TOPICS = ("news_pt", "news_en")
+# Slices of arrival time in which event-time counts replay the landed feed.
+REPLAY_SLICES = 4
 
 
 def read_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -75,6 +78,31 @@ def news_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None =
     return _topic_counts(spark, data_dir, "news_word_counts", NEWS_TOPICS, M.decode_news, work_dir)
 
 
+def subscriber_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           live_s: float | None = None, every: str = "15 seconds") -> DataFrame:
+    """Words of undecoded messages of all topics per 15-second window, ten of each window previewed.
+
+    Counts what has landed, or, given ``live_s``, what lands in so many seconds, ``every`` interval.
+    Each trigger writes the ten highest of the counts it changed, per topic and window, to ``previews``.
+    """
+    out = work_dir or job_dir(spark, "subscriber_word_counts", data_dir)
+    records = read_table_stream(spark, data_dir, "topic_records", S.TOPIC_RECORD).where(F.col("value").isNotNull())
+    texts = records.select("topic", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("text"))
+
+    def keep(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        sinks.write_batch(changed, out + "/changes", batch_id)
+        sinks.write_batch(SC.window_previews(changed), out + "/previews", batch_id)
+        changed.unpersist()
+
+    sinks.run_stream(SC.windowed_word_counts(texts, split=T.split_words), out + "/checkpoint", mode="update",
+                     foreach_batch=keep, live_s=live_s, every=every)
+    keys = ["topic", "window_start", "word"]
+    counts = sinks.latest_by_key(spark, out + "/changes", keys)
+    return counts.join(SC.window_previews(counts).select(*keys, "preview_rank"), keys, "left").select(
+        *keys, "n", "preview_rank")
+
+
 def _topic_counts_sql(kind: str) -> str:
     from tidewire.plans.landing import DECODE_MESSAGES_SQL
     from tidewire.plans.sqlparts import floor_sql, words_sql
@@ -105,6 +133,26 @@ RUNNING_TOKEN_COUNTS_SQL = """SELECT token, count(*) AS n FROM (
   SELECT unnest(list_filter(string_split(value, ' '), lambda x: x <> '')) AS token FROM relay_lines) GROUP BY token"""
 
 
+def relay_post_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                      live_s: float | None = None, every: str = "2 seconds") -> DataFrame:
+    """Posts relayed once each as lines of text files, and running token totals over those lines.
+
+    Counts what has landed, or, given ``live_s``, stays up so many seconds and updates the totals
+    ``every`` interval.
+    """
+    out = work_dir or job_dir(spark, "relay_post_counts", data_dir)
+    posts = SC.dedupe_stream(_feed_stream(spark, data_dir).where(F.col("text").isNotNull()))
+    sinks.run_stream(posts.select(F.explode(T.frame_lines("text")).alias("value")), out + "/relay",
+                     path=out + "/lines", fmt="text")
+    sinks.run_stream(SC.running_token_counts(stream_lines(spark, out + "/lines")), out + "/checkpoint", mode="complete",
+                     foreach_batch=sinks.BatchFolderSink(out + "/snapshots"), live_s=live_s, every=every)
+    return sinks.last_batch(spark, out + "/snapshots", ["token"]).select("token", "n")
+
+
+RELAY_POST_COUNTS_SQL = f"""SELECT token, count(*) AS n FROM (
+  SELECT unnest(list_filter(string_split(line, ' '), lambda x: x <> '')) AS token FROM ({FRAME_LINES_SQL})) GROUP BY token"""
+
+
 def trending_hashtags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running top-10 hashtag board over the relayed lines; each trigger's board is handed on."""
     out = work_dir or job_dir(spark, "trending_hashtags", data_dir)
@@ -154,10 +202,22 @@ ORDER BY post_id, received_at, text NULLS LAST"""
 
 
 def event_time_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Cleaned-word counts in closed 15-second event-time windows behind a 30-second watermark."""
+    """Cleaned-word counts in closed 15-second event-time windows behind a 30-second watermark.
+
+    The landed feed is replayed in slices of arrival time.  A live stream moves its watermark with
+    every few posts, a replay only with every slice, so posts that were late on arrival are taken out
+    before.
+    """
     out = work_dir or job_dir(spark, "event_time_word_counts", data_dir)
-    counts = SC.event_time_word_counts(_feed_stream(spark, data_dir))
-    sinks.run_stream(counts, out + "/checkpoint", mode="append", path=out + "/counts")
+    feed = read_table(spark, data_dir, "feed_posts")
+    punctual = feed.join(late_posts(feed).select("post_id"), "post_id", "left_anti").select(feed.columns)
+    arrived = F.unix_micros("received_at")
+    first, last = feed.agg(F.min(arrived), F.max(arrived)).first()
+    part = F.floor((arrived - F.lit(first or 0)) * REPLAY_SLICES / F.lit((last or 0) - (first or 0) + 1))
+    for i in range(REPLAY_SLICES):
+        sinks.write_batch(punctual.where(part == i), out + "/feed", i)
+        landed = stream_parquet(spark, out + "/feed/*", S.POST)
+        sinks.run_stream(SC.event_time_word_counts(landed), out + "/checkpoint", mode="append", path=out + "/counts")
     return spark.read.parquet(out + "/counts")
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import documents as D
 from tidewire.operators import topics as TM
-from tidewire.plans.headlines import BASE, features
+from tidewire.functions.timefmt import parse_iso_utc
+from tidewire.operators.news import archive_view, flatten_articles, upsert_archive
+from tidewire.plans.headlines import BASE, LANG, features
 from tidewire.session import job_dir
+from tidewire.sources.tables import read_table
 
 K, MAX_ITER, SEED, TOP_N = 8, 50, 1, 15
 
@@ -56,6 +60,20 @@ def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(tokens, "split").select("split", "log_perplexity", "n_tokens")
 
 
+def news_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily shares of the headline topics in archived articles, by the saved and reloaded model."""
+    saved = job_dir(spark, "news_topic_trend", data_dir)
+    _, vocab, _, model = _fitted(spark, data_dir)
+    model.save(saved + "/model")
+    vocab.write.parquet(saved + "/vocabulary")
+    articles = archive_view(upsert_archive(flatten_articles(read_table(spark, data_dir, "news_polls"))))
+    titles = articles.where(parse_iso_utc("publishedAt").isNotNull()).select(
+        "url", "title", "source_name", F.col("publishedAt").alias("published_at"), "lang")
+    docs = D.headline_documents(titles, read_table(spark, data_dir, "stop_words"), [LANG])
+    return TM.topic_trend(LocalLDAModel.load(saved + "/model"), spark.read.parquet(saved + "/vocabulary"),
+                          docs.withColumn("day", F.to_date(F.substring("published_at", 1, 10))), TOP_N)
+
+
 # ---------------------------------------------------------------- stand-in model
 
 def _standin(spark: SparkSession, data_dir: str):

@@ -2,7 +2,8 @@
 
 Round trips must keep nulls apart from empty strings and keep quotes, commas and line breaks
 inside values, so CSV is written with every value quoted, a quote-doubling escape, a distinct
-null marker, multi-line records and no white-space trimming.
+null marker, multi-line records and no white-space trimming.  Text that starts with a backslash
+gets another one, so that it never reads as the null marker.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Marker written for a null value; an empty string is written as "".
@@ -32,7 +34,10 @@ JSON_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header; one folder per value of ``partition_by``."""
-    writer = df.write.mode(mode).options(**CSV_WRITE)
+    texts = [f.name for f in df.schema.fields if f.dataType == StringType() and f.name not in partition_by]
+    marked = df.withColumns({c: F.when(F.startswith(F.col(c), F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c))
+                             for c in texts})
+    writer = marked.write.mode(mode).options(**CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -42,7 +47,9 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str],
                      partition_cols: Sequence[str] = ()) -> DataFrame:
     """Read a CSV export with a header, every column as a string."""
     schema = StructType([StructField(c, StringType()) for c in [*columns, *partition_cols]])
-    return spark.read.options(**CSV_READ).schema(schema).csv(path)
+    read = spark.read.options(**CSV_READ).schema(schema).csv(path)
+    return read.withColumns({c: F.when(F.startswith(F.col(c), F.lit("\\")), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c))
+                             for c in columns})
 
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:

@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# New files a stream takes in one micro-batch, so that a long backlog is read in several.
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
@@ -26,21 +29,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema=None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of a Parquet dataset: new files in its folder become new micro-batches.
 
     A dataset stored as one file is read through a glob that matches just that file, since the
     file source watches folders.
     """
     schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     watched = path[:-1] + "[" + path[-1] + "]" if is_file(spark, path) else path
     return reader.parquet(watched)
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema=None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of a landed table."""
     return stream_parquet(spark, table_path(data_dir, name), schema, max_files_per_trigger)
+
+
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Streaming read of a folder of text files, one ``value`` per line; only a line feed ends a line."""
+    return spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger).text(path)

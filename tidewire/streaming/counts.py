@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import text as T
 from tidewire.functions.timefmt import floor_time
-from tidewire.operators.common import top_k
+from tidewire.operators.common import top_k, top_per_group
 
 
 def windowed_word_counts(messages: DataFrame, text_col: str = "text", time_col: str = "timestamp",
-                         seconds: int = 15, by: Sequence[str] = ("topic",)) -> DataFrame:
-    """Words (single-space split, empty pieces dropped) per ``by`` and window of ``time_col``.
+                         seconds: int = 15, by: Sequence[str] = ("topic",), split=T.words) -> DataFrame:
+    """Words (by default single-space split, empty pieces dropped) per ``by`` and window of ``time_col``.
 
     Without a watermark every record counts, however late; run in ``update`` mode so each
     trigger emits only the windows it changed.
     """
     rows = messages.select(*by, floor_time(time_col, seconds).alias("window_start"),
-                           F.explode(T.words(text_col)).alias("word"))
+                           F.explode(split(text_col)).alias("word"))
     return rows.groupBy(*by, "window_start", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def window_previews(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each topic and window, ties by word, with ``preview_rank``."""
+    return top_per_group(counts, ["topic", "window_start"], [F.col("n").desc(), F.col("word").asc()], k, "preview_rank")
+
+
 def event_time_word_counts(posts: DataFrame, seconds: int = 15, delay: str = "30 seconds") -> DataFrame:
     """Cleaned-word counts in event-time windows behind a watermark (append mode).
 

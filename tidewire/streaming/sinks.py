@@ -62,16 +62,17 @@ class BatchFolderSink:
 def run_stream(df: DataFrame, checkpoint: str, mode: str = "append",
                foreach_batch: Callable[[DataFrame, int], None] | None = None,
                path: str | None = None, fmt: str = "parquet",
-               partition_by: Sequence[str] = (), available_now: bool = True,
-               timeout_s: float | None = None) -> None:
+               partition_by: Sequence[str] = (), every: str = "15 seconds",
+               live_s: float | None = None) -> None:
     """Run a streaming query until the input available now is processed.
 
+    With ``live_s`` it stays up for that many seconds instead and starts a batch ``every`` interval.
+
     With ``foreach_batch`` each micro-batch is handed to it; otherwise rows go to the file sink
     at ``path`` (exactly-once through its metadata log).
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
-    if available_now:
-        w = w.trigger(availableNow=True)
+    w = w.trigger(processingTime=every) if live_s else w.trigger(availableNow=True)
     if foreach_batch is not None:
         w = w.foreachBatch(foreach_batch)
     else:
@@ -79,7 +80,11 @@ def run_stream(df: DataFrame, checkpoint: str, mode: str = "append",
         if partition_by:
             w = w.partitionBy(*partition_by)
     q = w.start()
-    q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
+    if live_s:
+        q.awaitTermination(live_s)
+        q.stop()
+    else:
+        q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
