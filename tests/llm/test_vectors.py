@@ -1,4 +1,6 @@
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidewire.llm.vectors import nearest_cells, nearest_neighbours
@@ -18,15 +20,33 @@ def brute(ids, points, query, k=10):
     return sorted((s, i) for s, i in zip(score, ids) if i != query)[:k]
 
 
-def test_recall_on_stored_vectors(spark, data_root):
-    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
+def recall(rows, **kwargs):
     ids, points = map(np.array, zip(*[(r.vec_id, r.vector) for r in rows.collect()]))
-    found, hits = neighbours(rows), 0
+    found, hits = neighbours(rows, **kwargs), 0
     assert len(found) == sum(ids % 100 == 0)
     for query, got in found.items():
         assert len(got) == 10 and got == sorted(got)
         hits += len({i for _, i in got} & {i for _, i in brute(ids, points, query)})
-    assert hits >= 9 * len(found)
+    return hits / (10 * len(found))
+
+
+@pytest.fixture(scope="module")
+def stored_vectors(spark, data_root):
+    return spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
+
+
+def test_recall_on_stored_vectors(stored_vectors):
+    assert recall(stored_vectors) >= 0.9
+    # Without the least number, which covers this whole table.
+    assert recall(stored_vectors, least=0) >= 0.9
+
+
+def test_recall_on_many_vectors(spark, stored_vectors):
+    # Vectors made up for the test, with the mean and covariance of the stored ones.
+    points = np.array([r.vector for r in stored_vectors.collect()])
+    drawn = np.random.default_rng(7).multivariate_normal(points.mean(0), np.cov(points.T), 20_000)
+    rows = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(drawn)), "vector": list(drawn)}), SCHEMA)
+    assert recall(rows) >= 0.9
 
 
 def test_equal_vectors_and_odd_rows(spark):
