@@ -100,3 +100,14 @@ def test_event_time_counts_leave_out_late_posts_only(spark, data_root):
     closed = got.agg(F.max("window_start")).first()[0]
     assert got.exceptAll(want).count() == 0
     assert want.where(F.col("window_start") <= closed).exceptAll(got).count() == 0
+
+
+def test_event_time_counts_go_on_with_new_posts(spark, scratch):
+    # made-up posts, the second landing with a copy of an earlier one and a late one
+    landings = [[_post(i, "a", f"w{i} x", i) for i in range(3)],
+                [_post(2, "a", "w2 x", 2), _post(3, "a", "w3 x", 3), _post(5, "a", "w5 x", 5),
+                 (6, T0, T0 + dt.timedelta(minutes=5, seconds=1), "a", "pt", None, None, "late")], []]
+    for rows, closed in zip(landings, [(0, 1), (0, 1, 2, 3), (0, 1, 2, 3)], strict=True):
+        _land(spark, scratch, "feed_posts", rows, S.POST)
+        got = streams.event_time_word_counts(spark, scratch, scratch + "/work").collect()
+        assert sorted((r["word"], r["n"]) for r in got) == sorted([(f"w{i}", 1) for i in closed] + [("x", 1) for _ in closed])

@@ -206,16 +206,23 @@ def event_time_word_counts(spark: SparkSession, data_dir: str, work_dir: str | N
 
     The landed feed is replayed in slices of arrival time.  A live stream moves its watermark with
     every few posts, a replay only with every slice, so posts that were late on arrival are taken out
-    before.
+    before.  A further run in the same ``work_dir`` replays the deliveries that no earlier one did.
     """
     out = work_dir or job_dir(spark, "event_time_word_counts", data_dir)
     feed = read_table(spark, data_dir, "feed_posts")
-    punctual = feed.join(late_posts(feed).select("post_id"), "post_id", "left_anti").select(feed.columns)
+    fresh = feed.join(late_posts(feed).select("post_id"), "post_id", "left_anti").select(feed.columns)
+    done = sinks.next_batch(spark, out + "/feed")
+    if done:
+        # A half-written batch has the next number and is replaced.
+        replayed = sinks.read_batches(spark, out + "/feed").where(F.col("batch_id") < done).select(
+            F.col("post_id").alias("_id"), F.col("received_at").alias("_at"))
+        fresh = fresh.join(replayed, F.col("post_id").eqNullSafe(F.col("_id"))
+                           & F.col("received_at").eqNullSafe(F.col("_at")), "left_anti")
     arrived = F.unix_micros("received_at")
-    first, last = feed.agg(F.min(arrived), F.max(arrived)).first()
+    first, last = fresh.agg(F.min(arrived), F.max(arrived)).first()
     part = F.floor((arrived - F.lit(first or 0)) * REPLAY_SLICES / F.lit((last or 0) - (first or 0) + 1))
     for i in range(REPLAY_SLICES):
-        sinks.write_batch(punctual.where(part == i), out + "/feed", i)
+        sinks.write_batch(fresh.where(part == i), out + "/feed", done + i)
         landed = stream_parquet(spark, out + "/feed/*", S.POST)
         sinks.run_stream(SC.event_time_word_counts(landed), out + "/checkpoint", mode="append", path=out + "/counts")
     return spark.read.parquet(out + "/counts")

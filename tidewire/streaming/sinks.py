@@ -30,6 +30,14 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return _fs_exists(spark, folder + "/_SUCCESS")
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The first batch number that has no committed write in ``path``."""
+    batch_id = 0
+    while committed(spark, batch_folder(path, batch_id)):
+        batch_id += 1
+    return batch_id
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows once.
