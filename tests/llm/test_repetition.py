@@ -36,6 +36,14 @@ def test_repeated_passages_lines_and_symbols_fail(spark):
     assert [tuple(r) for r in drop_repetitive(docs).collect()] == [(0, clean)]
 
 
+def test_one_sentence_said_twice_stays(spark):
+    # Made up for the test: 150 words, nine of which stand twice.
+    words, sentence = [f"word{i:03}" for i in range(132)], [f"again{i}a" for i in range(9)]
+    text = " ".join(words[:40] + sentence + words[40:90] + sentence + words[90:])
+    measured = repetition_measures(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (measured.n_words, measured.n_repeat_words, measured.kept) == (150, 18, True)
+
+
 def test_good_documents_stay(spark, sf, sf_documents):
     labels = spark.read.parquet(f"{sf}/labels.parquet")
     good = repetition_measures(sf_documents).join(labels, "doc_id").where("quality = 1 and n_words >= 20")

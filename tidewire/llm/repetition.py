@@ -1,8 +1,8 @@
 """Quality rules: how much of a text repeats itself, and how much of it is symbols.
 
 All measures come from vectorised numpy passes over batches of texts.  Rolling hashes give each
-word window a number; windows that occur twice in a text mark their words, and the share of
-characters inside marked words is compared with a limit for each window length.
+word window a number; windows that repeat an earlier one of their text mark their words, and the share
+of characters inside marked words is compared with a limit for each window length.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tidewire.llm.batches import parts
 from tidewire.llm.shingles import batches, byte_spans, mix, window_hashes, word_spans
 
-#: Largest share of a text's characters inside word windows that occur more than once in it.
+#: Largest share of a text's characters inside word windows that repeat an earlier one.
 REPEATED_WINDOWS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest share of a text's characters inside lines that repeat an earlier line.
 REPEATED_LINES = 0.20
@@ -87,12 +87,13 @@ def measure(texts: Sequence[str | None]) -> Iterator[dict[str, np.ndarray]]:
             # A window can only repeat where the shorter one that it begins with does.
             at = at[at + width <= len(words)]
             at = at[text_of[at] == text_of[at + width - 1]]
-            if len(at):
-                at = at[_repeats(window_hashes(words, at, at + width) ^ salt[text_of[at]])[0]]
-            inside = _covered(at, width, len(words))
-            failed |= total(inside, chars) > limit * word_chars
+            if not len(at):
+                break
+            twice, later = _repeats(window_hashes(words, at, at + width) ^ salt[text_of[at]])
+            failed |= total(_covered(at[later], width, len(words)), chars) > limit * word_chars
+            at = at[twice]
             if width == REPEAT_WIDTH:
-                n_repeat_words = total(inside)
+                n_repeat_words = total(_covered(at, width, len(words)))
 
         base_failed = (n_words < FEWEST_WORDS) | (100 * n_repeat_words > REPEATED_WORDS * n_words)
         yield dict(zip(_MEASURES, (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words), strict=True)) | {
