@@ -30,7 +30,8 @@ def test_words_give_the_ids_of_whole_texts(vocabulary, whole, sf_documents, odd_
     words = encoder(vocabulary)
     # Text made up for the test: marks that combine with spaces, line ends and contractions.
     texts = [r[1] for docs in (sf_documents, odd_documents) for r in rows_by_id(docs)]
-    texts += ["a \u0301b\n\u0301c", "x\r\ny\u0085z\x1cq", "it's ' s 'tis", "ΑΣ ΑΣ. İI", "<|endoftext|>a <|startoftext|>", "  ", "\n"]
+    texts += ["a \u0301b\n\u0301c", "x\r\ny\u0085z\x1cq", "it's ' s 'tis", "ΑΣ ΑΣ. İI", "<|endoftext|>a <|startoftext|>", "  ", "\n",
+              "<|EndOfText|> <|ENDOFTEXT|>, x<|StartOfText|>Y", "THE<|endoftext|>End."]
     for text in texts:
         assert np.frombuffer(words.encode(text), words.dtype).tolist() == whole(text)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -24,16 +25,19 @@ def default_vocabulary() -> str:
 class _Known(dict):
     """Ids by word.  When it is full, words that were used since the last time survive."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], added: Iterable[str]):
         super().__init__()
         self._encode, self._older = encode, {}
+        # The vocabulary looks for its added tokens before it folds case.
+        self._holds_added = re.compile("|".join(re.escape(t.lower()) for t in added) or "(?!)").search
         self._folds_case = encode("ABC") == encode("abc")
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(MARKS)
         if stem and stem != word and stem[-1].isalnum():
             return self[stem] + self[word[len(stem):]]
-        if self._folds_case and word.isascii() and word != (folded := word.lower()):
+        if self._folds_case and word.isascii() and word != (folded := word.lower()) \
+                and not self._holds_added(folded):
             return self[folded]
         ids = self._older.get(word)
         if ids is None:
@@ -58,7 +62,7 @@ class WordEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self._known = _Known(self._word_ids)
+        self._known = _Known(self._word_ids, (t.content for t in self._tokenizer.get_added_tokens_decoder().values()))
 
     def _word_ids(self, word: str) -> bytes:
         return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
