@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.conftest import prose
 from tidewire.llm.components import connected_components
-from tidewire.llm.near_duplicates import near_duplicates
+from tidewire.llm.near_duplicates import BINS, band_keys, band_rows, near_duplicates
 from tidewire.llm.shingles import shingle_sets
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,6 +63,16 @@ def test_chains_of_edits_match_all_pairs(spark, percent):
     assert grouped(docs, percent) == expected(rows, percent)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_pairs_at_the_threshold_share_a_bucket(percent):
+    rng, missed = np.random.default_rng(4), 0
+    for _ in range(5000):
+        a, b = rng.integers(2**63, size=(2, BINS), dtype=np.uint64)
+        b = np.where(rng.random(BINS) < percent / 100, a, b)
+        missed += not (band_keys(a, band_rows(percent)) == band_keys(b, band_rows(percent))).any()
+    assert missed <= 3
+
+
 def test_odd_rows(odd_documents):
     found = near_duplicates(odd_documents)
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]

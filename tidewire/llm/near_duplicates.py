@@ -10,7 +10,8 @@
    shingle sets are compared block by block, and only links that join two parts are returned.
 5. Components of the confirmed links are the groups.
 
-A pair at the threshold shares none of the 32 buckets in about one case of 10,000.
+The bands follow from the threshold: as many rows each as let a pair that is just at it miss every
+bucket in at most one case of 10,000, for thresholds from 4 percent on.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from tidewire.llm.components import connected_components
 from tidewire.llm.shingles import mix, shingle_sets
 from tidewire.llm.storage import stored
 
-BANDS, ROWS = 32, 8
-BINS = BANDS * ROWS
+#: Bins of a signature, a power of two, and how often a pair at the threshold may share no bucket.
+BINS, MISSED = 256, 1e-4
 
 #: Documents and shingles that one task compares with as many others.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2_048, 500_000
@@ -52,14 +53,20 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket key per band of a signature."""
+def band_rows(percent: int) -> int:
+    """The most rows per band with which pairs that overlap by ``percent`` are missed rarely enough."""
+    return max((n for n in range(1, BINS + 1) if (1 - (percent / 100)**n)**(BINS // n) <= MISSED), default=1)
+
+
+def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit bucket key per band of ``rows`` bins of a signature; bins left over are not used."""
+    bands = BINS // rows
     weights = mix(np.arange(1, BINS + 1, dtype=np.uint64)) | np.uint64(1)
-    sums = (mix(values) * weights).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64)
-    return mix(sums + np.arange(BANDS, dtype=np.uint64))
+    sums = (mix(values) * weights)[:bands * rows].reshape(bands, rows).sum(axis=1, dtype=np.uint64)
+    return mix(sums + np.arange(bands, dtype=np.uint64))
 
 
-def _profiles(width: int):
+def _profiles(width: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             sizes, sums, xors, bands = [], [], [], []
@@ -67,7 +74,7 @@ def _profiles(width: int):
                 sizes.append(len(s))
                 sums.append(mix(s).sum(dtype=np.uint64))
                 xors.append(np.bitwise_xor.reduce(mix(s + np.uint64(1))) if len(s) else np.uint64(0))
-                bands.append(band_keys(signature(s)).view(np.int64) if len(s) else np.zeros(0, np.int64))
+                bands.append(band_keys(signature(s), rows).view(np.int64) if len(s) else np.zeros(0, np.int64))
             signed = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
             offsets = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             values = np.concatenate(bands) if bands else np.zeros(0, np.int64)
@@ -125,7 +132,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     kept.  Rows that repeat an id and its text share one result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = stored(docs.mapInArrow(_profiles(width), _PROFILE), "shingle-profiles")
+    profiles = stored(docs.mapInArrow(_profiles(width, band_rows(percent)), _PROFILE), "shingle-profiles")
     keys = ["n_shingles", "set_a", "set_b"]
     linkable = profiles.where("n_shingles > 0 and doc_id is not null")
     classes = stored(linkable.groupBy(keys).agg(F.min("doc_id").alias("leader"), F.count("*").alias("rows")).where(
