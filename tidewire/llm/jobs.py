@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import licenses, mixing, near_duplicates, packing, repetition, token_files, urls, vectors
+from tidewire.llm import (
+    exact_copies,
+    infill,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    repetition,
+    token_files,
+    urls,
+    vectors,
+)
 from tidewire.llm.tokenizing import default_vocabulary
 from tidewire.session import job_dir
 
@@ -90,3 +101,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repetitive each document is, and whether it is kept."""
     return repetition.repetition_measures(table(spark, data_dir, "documents"))
+
+
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of texts that are equal but for the case of A-Z."""
+    return exact_copies.mark_copies(table(spark, data_dir, "documents"), job_dir(spark, "digest-index", data_dir))
+
+
+def infill_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How all documents are rearranged for filling in a middle part, with digests of both texts."""
+    made = infill.fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
