@@ -6,6 +6,8 @@ the shared folder and read again, so a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +25,35 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates.
+    """Keep one document of each group of near duplicates.
 
-    Of rows that repeat an id and its text one stays; rows without an id all stay.
+    Documents are told apart by id and text, so those that share only an id are judged one by one,
+    and of rows that repeat both one stays.  Texts without words are kept.
     """
-    groups = near_duplicates.near_duplicates(docs, COPY_PERCENT)
-    marked = stored(groups.groupBy(F.col("doc_id").alias("marked_id")).agg(
-        F.min("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"), "copies")
-    once = docs.join(marked, docs["doc_id"] == marked["marked_id"], "left_anti")
-    repeated = docs.join(marked.where("kept"), docs["doc_id"] == marked["marked_id"], "left_semi")
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    groups = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"), COPY_PERCENT)
+    marked = stored(groups.groupBy(F.col("doc_id").alias("marked_row")).agg(
+        F.min("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1"), "copies")
+    once = docs.join(marked, row == marked["marked_row"], "left_anti")
+    repeated = docs.join(marked.where("stays"), row == marked["marked_row"], "left_semi")
     return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their weights; a document may come twice."""
-    return jobs.mix_documents(docs).select(docs.columns)
+    """Bring domains, languages and sources to their weights; a document may come twice.
+
+    Columns stay as they are.  Rows without a language or source are a leaf of their own; a table
+    without words gives no rows.
+    """
+    unused = next(name for i in count() if (name := f"epoch_{i}") not in docs.columns)
+    return jobs.mix_documents(docs, unused).drop(unused)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut documents into sequences of power-of-two lengths."""
+    """Cut documents into sequences of power-of-two lengths.
+
+    A null or empty text has its end mark only; an empty table gives no rows.
+    """
     return packing.pack(docs, default_vocabulary())
 
 

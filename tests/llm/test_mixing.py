@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidewire.llm.mixing import leaf_budgets, mix
+from tidewire.llm.mixing import _key, leaf_budgets, mix
 
 SEP = "\x1f"
 
@@ -52,6 +52,35 @@ def test_the_choice_is_repeatable_and_seeded(spark):
     assert ids(1) == ids(1) != ids(2)
 
 
+def test_the_chosen_documents_match_plain_python(spark):
+    docs, seed, weights = corpus(spark, 900), 5, {("big",): 3.0}
+    identity = F.xxhash64("doc_id", "text")
+    rows = docs.select("doc_id", "source", F.size(F.split(F.trim("text"), " ")).alias("tokens"),
+                       *(_key(identity, F.lit(e), seed).alias(f"key_{e}") for e in (1, 2, 3))).collect()
+    for target in (700, 2500, 5000):
+        wanted = []
+        leaves = {("a", s): sum(r.tokens for r in rows if r.source == s) for s in ("big", "small")}
+        given = budgets(spark, leaves, {("a", "big"): 3.0}, target, 3)
+        for (_, source), budget in given.items():
+            members = [r for r in rows if r.source == source]
+            for epoch in (1, 2, 3):
+                for r in sorted(members, key=lambda r: r[f"key_{epoch}"]):
+                    if budget > 1e-6:
+                        wanted.append((r.doc_id, epoch))
+                        budget -= r.tokens
+        found = mix(docs, ["source"], weights, target, epochs=3, seed=seed)
+        assert sorted((r.doc_id, r.mix_epoch) for r in found.collect()) == sorted(wanted)
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    names = ["mix_leaf", "mix_whole", "mix_last", "identity", "document", "copies", "epoch", "budget", "mix_epoch"]
+    docs = corpus(spark, 50).withColumns({c: F.lit("own") for c in names})
+    found = mix(docs, ["source"], {})
+    assert found.columns == docs.columns and {r.mix_epoch for r in found.collect()} == {1, 2}
+    assert found.select(*names[:-1]).distinct().collect() == [("own",) * 8]
+    assert mix(found, [F.upper("source")], {}, epoch_name="again").columns == [*docs.columns, "again"]
+
+
 def test_odd_rows(odd_documents):
     found = mix(odd_documents, ["lang", "source"], {})
     assert {r.doc_id for r in found.where("text is not null and trim(text) != ''").collect()} >= {5, 6, 4, 7, 8}

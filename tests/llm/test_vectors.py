@@ -37,8 +37,6 @@ def stored_vectors(spark, data_root):
 
 def test_recall_on_stored_vectors(stored_vectors):
     assert recall(stored_vectors) >= 0.9
-    # Without the least number, which covers this whole table.
-    assert recall(stored_vectors, least=0) >= 0.9
 
 
 def test_recall_on_many_vectors(spark, stored_vectors):

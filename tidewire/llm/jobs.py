@@ -29,7 +29,6 @@ QUERY_EVERY = 100
 
 #: Sources of the mixture by domain; all others are "curated".
 WEB_SOURCES = ("src0",)
-LEVELS = ("domain", "lang", "source")
 WEIGHTS = {("web",): 0.4, ("curated",): 0.6}
 for _domain in ("web", "curated"):
     WEIGHTS |= {(_domain, "en"): 0.55, (_domain, "de"): 0.15, (_domain, "fr"): 0.15, (_domain, "es"): 0.15}
@@ -45,16 +44,16 @@ def domain_of(source: Column) -> Column:
     return F.when(source.isin(*WEB_SOURCES), "web").otherwise("curated")
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents in the proportions of ``WEIGHTS``, each at most twice, with ``mix_epoch``."""
-    by_domain = docs.drop("domain").withColumn("domain", domain_of(F.col("source")))
-    return mixing.mix(by_domain, LEVELS, WEIGHTS)
+def mix_documents(docs: DataFrame, epoch_name: str = "mix_epoch") -> DataFrame:
+    """Documents in the proportions of ``WEIGHTS``, each at most twice, with ``epoch_name``."""
+    return mixing.mix(docs, [domain_of(F.col("source")), "lang", "source"], WEIGHTS, epoch_name=epoch_name)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the mixture takes, and in which epochs."""
     return mix_documents(table(spark, data_dir, "documents")).select(
-        "doc_id", "domain", "lang", "source", "mix_epoch", mixing.count_words(F.col("text")).alias("n_words"))
+        "doc_id", domain_of(F.col("source")).alias("domain"), "lang", "source", "mix_epoch",
+        mixing.count_words(F.col("text")).alias("n_words"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,10 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _paths(levels: Sequence[str]) -> list[Column]:
+def _paths(levels: Sequence[str | Column]) -> list[Column]:
     """The path from the root down to each level, null and empty names being the same."""
-    names = [F.coalesce(F.col(f"`{x}`").cast("string"), F.lit("")) for x in levels]
+    columns = [F.col(f"`{x}`") if isinstance(x, str) else x for x in levels]
+    names = [F.coalesce(x.cast("string"), F.lit("")) for x in columns]
     return [F.concat_ws(_SEPARATOR, *names[:i + 1]) for i in range(len(levels))]
 
 
@@ -79,18 +80,20 @@ def _key(identity: Column, epoch: Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch.cast("long"), identity), 2)
 
 
-def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float],
+def mix(docs: DataFrame, levels: Sequence[str | Column], weights: Mapping[tuple[str, ...], float],
         target_tokens: float | None = None, epochs: int = 2, seed: int = 42,
-        tokens: Column | None = None) -> DataFrame:
+        tokens: Column | None = None, epoch_name: str = "mix_epoch") -> DataFrame:
     """Choose documents so that the tree of ``levels`` meets ``weights``.
 
-    ``docs`` needs ``doc_id``, ``text`` and the columns in ``levels``, outermost first.  ``weights``
+    ``docs`` needs ``doc_id`` and ``text``.  ``levels`` names its columns, or gives expressions over
+    them, outermost first.  ``weights``
     maps paths such as ``("web", "en")`` to their weight among siblings; others weigh 1, and 0
     leaves a subtree out.  ``target_tokens`` defaults to the tokens in ``docs``.  ``tokens`` counts
     them, by default as words.
 
-    Returns the rows of ``docs`` with all columns and ``mix_epoch``, counted from 1: a document
-    that is taken in two epochs gives two rows.  Each leaf's last document may exceed its budget.
+    Returns the rows of ``docs`` with all columns and ``epoch_name``, counted from 1, in place of a
+    column of that name: a document that is taken in two epochs gives two rows.  Other columns stay
+    as they are, whatever their names.  Each leaf's last document may exceed its budget.
     Null names are one leaf with empty names; rows alike in id and text are taken together; texts
     without tokens cost nothing and follow their place in the order.  A tree without tokens, such
     as an empty table, gives no rows.
@@ -120,8 +123,9 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...]
     cuts = stored(plan.join(last, "mix_leaf", "left").select(
         "mix_leaf", F.col("whole").alias("mix_whole"), F.coalesce("last_key", F.lit(-1)).alias("mix_last")), "mix-cuts")
 
-    chosen = docs.withColumn("mix_leaf", _paths(levels)[-1]).join(cuts, "mix_leaf")
-    copies = F.col("mix_whole") + (_key(identity, F.col("mix_whole") + 1, seed) <= F.col("mix_last")).cast("int")
-    chosen = chosen.withColumn("mix_epoch", copies).where("mix_epoch > 0")
-    return chosen.withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), F.col("mix_epoch").cast("int")))).select(
-        *(F.col(f"`{c}`") for c in docs.columns), "mix_epoch")
+    # Inside a struct, no column of the documents can clash with those of the plan.
+    chosen = docs.select(F.struct("*").alias("document"), _paths(levels)[-1].alias("mix_leaf"), identity.alias("identity"))
+    copies = F.col("mix_whole") + (_key(F.col("identity"), F.col("mix_whole") + 1, seed) <= F.col("mix_last")).cast("int")
+    chosen = chosen.join(cuts, "mix_leaf").select("document", copies.cast("int").alias("copies")).where("copies > 0")
+    return chosen.select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("epoch")).select(
+        *(F.col(f"document.`{c}`") for c in docs.columns if c.lower() != epoch_name.lower()), F.col("epoch").alias(epoch_name))

@@ -22,9 +22,9 @@ from tidewire.llm.storage import stored
 
 #: Centroids per half, vectors that the codebooks are fitted on, and rounds of fitting.
 CENTROIDS, SAMPLE_VECTORS, FIT_ROUNDS = 32, 20_000, 12
-#: Share of all vectors that a query is compared with, and the fewest.  Vectors that point in all
-#: directions alike hardly gather in cells: a share of 0.6 finds 19 of 20 true neighbours among them.
-SEARCH_SHARE, SEARCH_LEAST = 0.60, 2_000
+#: Share of all vectors that a query is compared with.  Vectors that point in all directions alike
+#: hardly gather in cells: a share of 0.6 finds 19 of 20 true neighbours among them.
+SEARCH_SHARE = 0.60
 #: Vectors and queries that meet in one task.
 BLOCK_ROWS = 8_192
 
@@ -117,7 +117,7 @@ def searchable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10,
-                       share: float = SEARCH_SHARE, least: int = SEARCH_LEAST) -> DataFrame:
+                       share: float = SEARCH_SHARE) -> DataFrame:
     """The ``k`` nearest other vectors found for each query, by Euclidean distance.
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of numbers, all of one length of 2 or more;
@@ -144,7 +144,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10,
     query_blocks = -(-asking // BLOCK_ROWS) or 1
 
     probes = index.where("asks").drop("cell").mapInArrow(
-        _probes(books, sizes, max(least, int(share * total), k + 1)), f"{fields}, cells array<long>")
+        _probes(books, sizes, max(int(share * total), k + 1)), f"{fields}, cells array<long>")
     cells = index.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     numbers = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
     queries = probes.select(
