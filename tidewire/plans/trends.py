@@ -9,9 +9,10 @@ from tidewire import schemas as S
 from tidewire.operators import counts as C
 from tidewire.operators import trends as R
 from tidewire.operators.news import archive_view, flatten_articles, upsert_archive
-from tidewire.operators.posts import tracked_term_volume
+from tidewire.operators import posts as P
 from tidewire.plans.news import ARCHIVE_UPSERT_SQL
-from tidewire.plans.posts import _TRACK_TOKENS, TRACK_POSTS_SQL, TRACKED_TERM_VOLUME_SQL
+from tidewire.plans.posts import _TRACK_TOKENS, TRACK_POSTS_SQL
+from tidewire.plans.posts import TRACKED_TERM_VOLUME_SQL as VOLUME_SQL
 from tidewire.plans.sqlparts import UNIQUE_POSTS
 from tidewire.session import checkpoint_root, job_dir
 from tidewire.sources.tables import read_table, read_table_stream
@@ -40,11 +41,11 @@ SELECT term_id, value, m.lang, ts AS first_ts, post_id FROM m JOIN track_terms U
 def tracked_term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a tracked term is posted over three times as often as in the day before."""
     posts = read_table(spark, data_dir, "feed_posts")
-    volume = tracked_term_volume(posts, read_table(spark, data_dir, "track_terms"))
+    volume = P.tracked_term_volume(posts, read_table(spark, data_dir, "track_terms"))
     return R.term_bursts(volume, posts)
 
 
-TRACKED_TERM_BURSTS_SQL = f"""WITH v AS ({TRACKED_TERM_VOLUME_SQL}),
+TRACKED_TERM_BURSTS_SQL = f"""WITH v AS ({VOLUME_SQL}),
 h AS (SELECT term_id, hour, n_posts, coalesce((SELECT sum(w.n_posts) FROM v w WHERE w.term_id = v.term_id
         AND w.hour < v.hour AND w.hour >= v.hour - INTERVAL 24 HOUR), 0)::BIGINT AS prev_24h FROM v)
 SELECT * FROM h WHERE n_posts >= 3 AND 8 * n_posts > prev_24h
