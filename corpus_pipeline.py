@@ -24,19 +24,31 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repetition.drop_repetitive(docs)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A name that no column of ``docs`` has."""
+    return next(n for i in count() if (n := f"{name}_{i}") not in docs.columns)
+
+
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates.
 
-    Documents are told apart by id and text, so those that share only an id are judged one by one,
-    and of rows that repeat both one stays.  Texts without words are kept.
+    Documents that share only an id are judged one by one, under a hash of id and text, and so are
+    those without an id.  Of rows that repeat id and text one stays.  Texts without words are kept.
     """
-    row = F.xxhash64(docs["doc_id"], docs["text"])
-    groups = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"), COPY_PERCENT)
+    row, shared = _unused(docs, "row"), _unused(docs, "shared")
+    text_hash = F.xxhash64("text")
+    ids = stored(docs.groupBy(F.col("doc_id").alias(shared)).agg(F.min(text_hash).alias("a"), F.max(text_hash).alias("b")).where(
+        "a != b").select(shared), "shared-ids")
+    own = F.col(shared).isNull() & F.col("doc_id").isNotNull()
+    named = docs.join(ids, docs["doc_id"] == ids[shared], "left").withColumn(
+        row, F.when(own, F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text"))).drop(shared)
+
+    groups = near_duplicates.near_duplicates(named.select(F.col(row).alias("doc_id"), "text"), COPY_PERCENT)
     marked = stored(groups.groupBy(F.col("doc_id").alias("marked_row")).agg(
         F.min("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1"), "copies")
-    once = docs.join(marked, row == marked["marked_row"], "left_anti")
-    repeated = docs.join(marked.where("stays"), row == marked["marked_row"], "left_semi")
-    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
+    once = named.join(marked, named[row] == marked["marked_row"], "left_anti")
+    repeated = named.join(marked.where("stays"), named[row] == marked["marked_row"], "left_semi")
+    return once.union(repeated.dropDuplicates(["doc_id", "text"])).drop(row)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +57,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Columns stay as they are.  Rows without a language or source are a leaf of their own; a table
     without words gives no rows.
     """
-    unused = next(name for i in count() if (name := f"epoch_{i}") not in docs.columns)
-    return jobs.mix_documents(docs, unused).drop(unused)
+    epoch = _unused(docs, "epoch")
+    return jobs.mix_documents(docs, epoch).drop(epoch)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
