@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewire.functions import messages as M
 from tidewire.functions import text as T
 from tidewire.functions.timefmt import floor_time, format_timestamp, lookback_start, parse_iso_utc, parse_published
-from tidewire.operators.common import consecutive_index, top_per_group
+from tidewire.operators.common import top_per_group
 from tidewire.operators.posts import post_routes
 
 ARTICLE_FIELDS = ("author", "title", "description", "url", "urlToImage", "publishedAt", "content")
@@ -37,19 +37,25 @@ def poll_totals(polls: DataFrame) -> DataFrame:
                         F.col("totalResults").alias("total_results"), n.cast("int").alias("n_articles"))
 
 
-def archive_order() -> list[Column]:
-    """Archive order: newer polls first, then the larger poll id, then array position."""
-    return [F.col("polled_at").desc(), F.col("poll_id").desc(), F.col("position").asc()]
-
-
 def merge_archive(new: DataFrame, old: DataFrame | None = None) -> DataFrame:
     """Newer articles in front of the existing archive, every copy kept, with ``archive_pos``.
 
-    A missing archive (``old`` is None) counts as empty.  Positions follow polled_at desc,
-    poll_id desc, position asc, and are assigned without a single-partition sort.
+    Positions follow polled_at desc, poll_id desc, position asc.  An article's is the number of
+    articles in newer polls plus its place in its own poll, so articles are counted but never sorted:
+    days are added up first, then the polls of each day.  Both inputs hold whole polls, whose
+    ``position`` runs from 0; a poll found in both is taken from ``new``.  A missing archive (``old``
+    is None) counts as empty.
     """
-    merged = new if old is None else new.unionByName(old, allowMissingColumns=True)
-    return consecutive_index(merged, archive_order(), "archive_pos")
+    poll = ["polled_at", "poll_id"]
+    merged = new if old is None else new.unionByName(old.join(new.select(poll), poll, "left_anti"), allowMissingColumns=True)
+    sizes = merged.groupBy(poll).agg(F.count(F.lit(1)).alias("n")).withColumn("day", floor_time("polled_at", 86_400))
+    # One row per day.
+    newer_days = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = sizes.groupBy("day").agg(F.sum("n").alias("n")).select("day", F.sum("n").over(newer_days).alias("in_newer_days"))
+    newer_polls = Window.partitionBy("day").orderBy(*(F.col(c).desc() for c in poll)).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("in_newer_polls", F.sum("n").over(newer_polls)).join(days, "day").select(
+        *poll, (F.coalesce("in_newer_days", F.lit(0)) + F.coalesce("in_newer_polls", F.lit(0))).alias("start"))
+    return merged.join(starts, poll).withColumn("archive_pos", F.col("start") + F.col("position")).drop("start")
 
 
 def page_articles(articles: DataFrame, page_size: int = 100, page: int = 1) -> DataFrame:

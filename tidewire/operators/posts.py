@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewire.functions import text as T
 from tidewire.functions.timefmt import floor_time
 from tidewire.operators.common import pick_one, top_per_group
+from tidewire.session import checkpoint_root
 
 POST_COLUMNS = ("post_id", "ts", "received_at", "author", "lang", "lon", "lat", "text")
 
@@ -36,37 +37,56 @@ def dedupe_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> Data
     return picked.select(*columns)
 
 
-def tracked_terms(terms: DataFrame) -> DataFrame:
-    """Token sets of the tracked phrases, handles and hashtags: ``term_id, term_lang, n_tok, token``."""
-    toks = terms.select("term_id", F.col("lang").alias("term_lang"),
-                        F.array_distinct(T.track_tokens("value")).alias("toks"))
-    toks = toks.where(F.size("toks") > 0)
-    return toks.select("term_id", "term_lang", F.size("toks").alias("n_tok"),
-                       F.explode("toks").alias("token"))
+def token_frequencies(posts: DataFrame, rows: int = 10_000) -> DataFrame:
+    """``token, n``: how many of ``rows`` posts hold each tracking token.
+
+    The counts are checkpointed, so every later step sees the same ones.
+    """
+    checkpoint_root(posts.sparkSession)
+    some = posts.select("text").limit(rows)
+    return some.select(F.explode(F.array_distinct(T.track_tokens("text"))).alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n")).checkpoint()
 
 
-def track_matches(posts: DataFrame, terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def phrase_index(terms: DataFrame, frequencies: DataFrame | None = None) -> DataFrame:
+    """Each tracked phrase, handle and hashtag under its rarest token: ``token, term_id, term_lang, term_toks``.
+
+    ``frequencies`` (``token, n``) says how common tokens are in posts.  Tokens alike in that, or all
+    of them where it is not given, count as rarer the fewer terms hold them, and then the longer they are.
+    """
+    toks = terms.select("term_id", F.col("lang").alias("term_lang"),
+                        F.array_distinct(T.track_tokens("value")).alias("term_toks")).where(F.size("term_toks") > 0)
+    held = toks.select("term_id", F.explode("term_toks").alias("token"))
+    held = held.join(held.groupBy("token").agg(F.count(F.lit(1)).alias("terms")), "token")
+    if frequencies is None:
+        held = held.withColumn("n", F.lit(0))
+    else:
+        held = held.join(frequencies, "token", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    rarest = held.groupBy("term_id").agg(
+        F.min(F.struct("n", "terms", -F.length("token"), "token"))["token"].alias("token"))
+    return toks.join(rarest, "term_id").select("token", "term_id", "term_lang", "term_toks")
+
+
+def track_matches(posts: DataFrame, terms: DataFrame, carry: Sequence[str] = (),
+                  frequencies: DataFrame | None = None) -> DataFrame:
     """Pairs ``(post_id, term_id)`` where every token of the term occurs in the post.
 
-    Only post tokens that belong to some tracked term survive the join, so the
-    grouping that checks completeness sees a small fraction of the posts, in one shuffle.
-    Counting distinct tokens makes re-delivered copies harmless without a de-duplication shuffle;
-    the result has one row per (post_id, term_id).
+    A post is looked up in the ``phrase_index`` by each of its tokens, and the other tokens of the
+    few terms found there are checked in the post's own token array.  No tokens are grouped: only
+    the matches are shuffled, to count re-delivered copies once.  Posts stay in their scan as long
+    as Spark finds the index small enough to broadcast.
     """
-    term_tok = tracked_terms(terms)
-    post_tok = posts.where(F.col("text").isNotNull()).select(
-        "post_id", "lang", *carry, F.explode(F.array_distinct(T.track_tokens("text"))).alias("token"))
-    hits = post_tok.join(term_tok, "token").where(
-        F.col("term_lang").isNull() | (F.col("term_lang") == F.col("lang")))
-    # the token set per (post, term) is bounded by the term's own token count
-    counted = hits.groupBy("post_id", "term_id", "n_tok", *carry).agg(
-        F.size(F.collect_set("token")).alias("_k"))
-    return counted.where(F.col("_k") == F.col("n_tok")).select("post_id", "term_id", *carry)
+    own = posts.where(F.col("text").isNotNull()).select(
+        "post_id", F.col("lang").alias("_lang"), *carry, F.array_distinct(T.track_tokens("text")).alias("_toks"))
+    looked_up = own.withColumn("token", F.explode("_toks")).join(phrase_index(terms, frequencies), "token")
+    matches = looked_up.where((F.col("term_lang").isNull() | (F.col("term_lang") == F.col("_lang")))
+                              & (F.size(F.array_except("term_toks", "_toks")) == 0))
+    return matches.select("post_id", "term_id", *carry).distinct()
 
 
 def track_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """``post_id, term_id`` for every post matching a tracked term (case-insensitive tokens)."""
-    return track_matches(posts, terms)
+    return track_matches(posts, terms, frequencies=token_frequencies(posts))
 
 
 def post_routes(routes: DataFrame, kind: str = "post") -> DataFrame:

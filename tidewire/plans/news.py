@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire import schemas as S
 from tidewire.operators import news as N
+from tidewire.operators.search import index_articles, search_index
 from tidewire.plans.sqlparts import clean_sql
 from tidewire.session import job_dir
 from tidewire.sources import files
@@ -82,9 +83,15 @@ SEARCH_DEFAULTS = dict(phrase="vale serena", lang="pt",
                        start="2024-03-04T00:00:00Z", end="2024-03-11T00:00:00Z")
 
 
-def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Portuguese articles of the first week that mention the tracked subject."""
-    return N.search_articles(_articles(spark, data_dir), **SEARCH_DEFAULTS).select(
+def search_articles(spark: SparkSession, data_dir: str, work_dir: str | None = None, **search: str) -> DataFrame:
+    """Articles of one language and time range that mention a phrase, by default ``SEARCH_DEFAULTS``.
+
+    Polls that have landed since the last search in ``work_dir`` are added to its index first.
+    """
+    out = work_dir or job_dir(spark, "search_articles", data_dir)
+    sinks.run_stream(read_table_stream(spark, data_dir, POLLS, S.NEWS_POLL), out + "/checkpoint",
+                     foreach_batch=lambda polls, i: index_articles(N.flatten_articles(polls), out + "/index", i))
+    return search_index(spark, out + "/index", **{**SEARCH_DEFAULTS, **search}).select(
         "poll_id", "position", "url", "publishedAt")
 
 
