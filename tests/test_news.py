@@ -8,28 +8,58 @@ from tidewire import schemas as S
 from tidewire.operators import news as N
 from tidewire.sources import files
 from tidewire.sources.tables import read_table
+from tidewire.streaming.archive import UrlArchive
 
 
 def _articles(spark, data_root):
     return N.flatten_articles(read_table(spark, os.path.join(data_root, "sf0.01"), "news_polls"))
 
 
-def _view(archive):
-    return N.archive_view(archive).select(
-        "url", "poll_id", "position", "first_seen", "times_seen", "title", "description")
-
-
-def test_upsert_is_idempotent_and_order_free(spark, data_root):
-    arts = _articles(spark, data_root)
-    first = arts.where(F.col("polled_at") < "2024-03-10")
-    second = arts.where(F.col("polled_at") >= "2024-03-10")
-    at_once = _view(N.upsert_archive(arts))
-    forward = N.upsert_archive(second, N.upsert_archive(first))
-    backward = N.upsert_archive(first, N.upsert_archive(second))
-    replayed = N.upsert_archive(second, N.upsert_archive(second, N.upsert_archive(first)))
-    for other in (forward, backward, replayed):
-        o = _view(other)
-        assert at_once.exceptAll(o).count() == 0 and o.exceptAll(at_once).count() == 0
+def _stored(path):
+    return sorted(os.path.relpath(os.path.join(d, f), path) for d, _, files in os.walk(path) for f in files if f.endswith(".parquet"))
+
+
+def test_upsert_is_idempotent_and_order_free(spark, data_root, scratch):
+    polls = read_table(spark, os.path.join(data_root, "sf0.01"), "news_polls")
+    parts = [polls.where(F.col("polled_at") < "2024-03-08"), polls.where(F.col("polled_at") >= "2024-03-12"),
+             polls.where((F.col("polled_at") >= "2024-03-08") & (F.col("polled_at") < "2024-03-12"))]
+    at_once = N.url_versions(_articles(spark, data_root))
+    for name, order in (("forward", parts), ("backward", parts[::-1])):
+        archive = UrlArchive(f"{scratch}/{name}", parts=8)
+        for i, batch in enumerate(order):
+            archive(batch, i)
+            # A batch that comes again, also to a job that has just started, changes nothing.
+            archive(batch, i)
+            UrlArchive(f"{scratch}/{name}", parts=8)(batch, i)
+            current = archive.current(spark)
+            assert current.count() == current.select("url").distinct().count()
+        assert at_once.exceptAll(current).count() == 0 and current.exceptAll(at_once).count() == 0
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, data_root, scratch):
+    polls = read_table(spark, os.path.join(data_root, "sf0.01"), "news_polls")
+    archive = UrlArchive(scratch, parts=16)
+    archive(polls, 0)
+    before = _stored(scratch + "/versions")
+    one = polls.where("size(articles) > 0").limit(1).withColumn("articles", F.slice("articles", 1, 1)).withColumn("polled_at", F.lit("2024-04-01").cast("timestamp"))
+    for i in (1, 2, 3):
+        archive(one, i)
+    kept = _stored(scratch + "/versions")
+    assert len(before) == 16 and len([f for f in kept if f in before]) == 15
+    assert len({f.split("/")[1] for f in kept if f not in before}) == 1 and len(kept) == 17
+    url = one.first().articles[0].url
+    seen = {r.url: r.times_seen for r in N.url_versions(N.flatten_articles(polls)).collect()}
+    assert archive.current(spark).where(F.col("url") == url).first().times_seen == seen[url] + 3
+    assert archive.current(spark).count() == len(seen)
+
+
+def test_an_archive_without_articles(spark, data_root, scratch):
+    polls = read_table(spark, os.path.join(data_root, "sf0.001"), "news_polls")
+    archive = UrlArchive(scratch)
+    archive(polls.where("status = 'error'"), 0)
+    assert archive.current(spark).count() == 0
+    archive(polls, 1)
+    assert archive.current(spark).count() == N.url_versions(N.flatten_articles(polls)).count()
 
 
 def test_merge_puts_new_polls_first(spark, data_root):

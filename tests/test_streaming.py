@@ -86,7 +86,7 @@ def test_topic_records_read_once_across_restarts(spark, scratch):
 
 def test_stream_dedupe_equals_batch_across_restarts(spark, scratch):
     src, out = scratch + "/src", scratch + "/out"
-    post = lambda i: (i, T0, T0 + dt.timedelta(seconds=i), "u", "en", None, None, f"t{i}")
+    post = lambda i: (i, T0, T0 + dt.timedelta(seconds=i), "u", "en", None, None, f"t{i}")
     landings = [[post(1), post(2)], [post(2), post(3)], [post(1), post(3), post(4)]]
     for i, rows in enumerate(landings):
         _land(spark, src, i, rows, S.POST)
@@ -123,7 +123,7 @@ def test_publishing_restarts_without_duplicate_messages(spark, scratch, data_roo
     first = lines.where(lines.file < half)
     first.write.parquet(src + "/part=0")
     schema = lines.schema
-    stream = lambda: spark.readStream.schema(schema).parquet(src + "/*")
+    stream = lambda: spark.readStream.schema(schema).parquet(src + "/*")
     sinks.run_stream(stream(), out + "/cp", foreach_batch=PublishPosts(out, terms, routes))
     lines.where(lines.file >= half).write.parquet(src + "/part=1")
     sinks.run_stream(stream(), out + "/cp", foreach_batch=PublishPosts(out, terms, routes))
@@ -144,3 +144,17 @@ def test_jobs_go_on_in_their_work_folder(spark, scratch):
             scratch + "/relay_lines.parquet")
         totals = streams.running_token_counts(spark, scratch, scratch + "/work")
         assert {r["token"]: r["n"] for r in totals.collect()} == want
+
+
+def test_a_subscription_starts_at_the_newest_record_once(spark, scratch):
+    src, out = scratch + "/src", scratch + "/out"
+    record = lambda topic, offset: (topic, 0, offset, None, b"x", T0)
+    # made-up landings: the first before the subscription, the third while the job is down
+    landings = [[record("a", 5), record("a", 3)], [record("a", 4), record("a", 6), record("b", 0)], [record("a", 9)], [record("b", 7)]]
+    _land(spark, src, 0, landings[0], S.TOPIC_RECORD)
+    for i in (0, 1, 3):
+        for j in {1: [1], 3: [2, 3]}.get(i, []):
+            _land(spark, src, j, landings[j], S.TOPIC_RECORD)
+        sinks.run_stream(read_topic(spark, src, starting="latest", positions=out + "/positions"), out + "/cp", path=out + "/records")
+    got = sorted((r["topic"], r["offset"]) for r in spark.read.parquet(out + "/records").collect())
+    assert got == [("a", 6), ("a", 9), ("b", 0), ("b", 7)]

@@ -1,6 +1,7 @@
 """Influence, sketches, alerts and subscriber counts on small made-up rows."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,32 @@ def test_subscribers_count_undecoded_words(spark, scratch):
     assert got == {"": (2, 1), "a": (2, 2), '"ola': (1, 3), '"}': (1, 4), "mundo": (1, 5), '{"number":': (1, 6), "�": (1, 7)}
 
 
+def test_previews_rank_a_window_over_all_its_triggers(spark, scratch):
+    # made-up messages of one window that land one after another
+    landings = ["a a a c c", "b", " ".join(f"w{i}" for i in range(9)) + " b b b"]
+    for i, text in enumerate(landings):
+        _land(spark, scratch, "topic_records", [("t", 0, i, None, text.encode(), T0)], S.TOPIC_RECORD)
+        streams.subscriber_word_counts(spark, scratch, scratch + "/work").count()
+    shown = spark.read.parquet(scratch + "/work/previews").orderBy("batch_id", "preview_rank").collect()
+    words = [[(r.word, r.n) for r in shown if r.batch_id == i] for i in range(3)]
+    assert words[:2] == [[("a", 3), ("c", 2)], [("a", 3), ("c", 2), ("b", 1)]]
+    assert words[2] == [("b", 4), ("a", 3), ("c", 2)] + [(f"w{i}", 1) for i in range(7)]
+
+
+def test_articles_that_land_during_a_run_are_found(spark, scratch):
+    def poll(i, minutes, *published):
+        # made-up polls whose articles are named after their time of publication
+        articles = [((None, "s"), None, "Vale Serena", None, f"u{m}", None, f"2024-03-04T00:{m:02}:00Z", None) for m in published]
+        return (i, T0 + dt.timedelta(minutes=minutes), "pt", '"vale serena"', "popularity", 1, "ok", len(published), articles)
+
+    _land(spark, scratch, "news_polls", [poll(1, 15, 3, 20)], S.NEWS_POLL)
+    later = threading.Timer(12, lambda: _land(spark, scratch, "news_polls", [poll(2, 30, 16, 31)], S.NEWS_POLL))
+    later.start()
+    found = news.scheduled_news_search(spark, scratch, scratch + "/work", live_s=45, every="1 second")
+    later.join()
+    assert sorted((r.poll_id, r.rank, r.url, r.total_results) for r in found.collect()) == [(1, 1, "u3", 1), (2, 1, "u20", 2), (2, 2, "u16", 2)]
+
+
 def test_relay_goes_on_where_it_ended(spark, scratch):
     _land(spark, scratch, "feed_posts", [_post(1, "a", "x\r y\n\nx"), _post(2, "a", None)], S.POST)
     streams.relay_post_counts(spark, scratch, scratch + "/work").count()

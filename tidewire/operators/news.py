@@ -2,7 +2,7 @@
 
 A poll row holds one search response: ``status``, ``totalResults`` and an ``articles`` array.
 Articles are flattened to one row per array element; the archive keeps every element (UNION
-ALL), and an upsert view keeps one current version per url.
+ALL), and ``url_versions`` keeps one current version per url.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire import schemas as S
 from tidewire.functions import messages as M
 from tidewire.functions import text as T
 from tidewire.functions.timefmt import floor_time, format_timestamp, lookback_start, parse_iso_utc, parse_published
@@ -139,48 +140,32 @@ def format_poll_times(polls: DataFrame) -> DataFrame:
                         format_timestamp("polled_at", with_time=False).alias("day_text"))
 
 
-VERSION_FIELDS = ("poll_id", "polled_at", "position", "lang", "source_id", "source_name", "author",
-                  "title", "description", "urlToImage", "publishedAt", "content")
+VERSION_FIELDS = tuple(S.URL_VERSION["version"].dataType.names)
 
 
-def archive_records(articles: DataFrame) -> DataFrame:
-    """Articles in the shape of the upsert archive (one partial record per element)."""
-    a = articles.where(F.col("url").isNotNull())
-    return a.select(
-        "url",
-        F.struct(*VERSION_FIELDS).alias("version"),
-        F.col("polled_at").alias("first_seen"),
-        F.array(F.struct("poll_id", "position")).alias("elements"))
-
-
-def upsert_archive(batch: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    """Merge a batch of articles into the url-keyed archive.
+def url_versions(articles: DataFrame) -> DataFrame:
+    """``url, version, first_seen, times_seen`` of every article url.
 
     The current version of a url is the one from the latest ``polled_at`` (then the larger
-    ``poll_id``, then the smaller ``position``); ``first_seen`` is the earliest poll; the set of
-    ``(poll_id, position)`` elements makes ``times_seen`` exact and the merge idempotent, so
-    replaying a batch or merging batches in any order gives the same table.
+    ``poll_id``, then the smaller ``position``); ``first_seen`` is the earliest poll, and
+    ``times_seen`` counts the elements with that url.
     """
-    recs = archive_records(batch)
-    if archive is not None:
-        recs = recs.unionByName(archive.select("url", "version", "first_seen", "elements"))
-    return merge_records(recs)
+    return merge_versions(articles.where(F.col("url").isNotNull()).select(
+        "url", F.struct(*VERSION_FIELDS).alias("version"), F.col("polled_at").alias("first_seen"),
+        F.lit(1).cast("long").alias("times_seen")))
 
 
-def merge_records(recs: DataFrame) -> DataFrame:
-    """One archive record per url out of any number of partial ones."""
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One row per url out of those of any number of batches, in any order, each given once."""
     v = F.col("version")
-    rank_key = F.struct(v.polled_at, v.poll_id, -v.position)
-    return recs.groupBy("url").agg(
-        F.max_by("version", rank_key).alias("version"),
-        F.min("first_seen").alias("first_seen"),
-        F.array_distinct(F.flatten(F.collect_list("elements"))).alias("elements"))
+    return versions.groupBy("url").agg(
+        F.max_by("version", F.struct(v.polled_at, v.poll_id, -v.position)).alias("version"),
+        F.min("first_seen").alias("first_seen"), F.sum("times_seen").alias("times_seen"))
 
 
-def archive_view(archive: DataFrame) -> DataFrame:
-    """The upsert archive as flat columns."""
-    return archive.select("url", *[F.col(f"version.{f}").alias(f) for f in VERSION_FIELDS],
-                          "first_seen", F.size("elements").cast("long").alias("times_seen"))
+def archive_view(versions: DataFrame) -> DataFrame:
+    """The current version of every url as flat columns."""
+    return versions.select("url", *[F.col(f"version.{f}").alias(f) for f in VERSION_FIELDS], "first_seen", "times_seen")
 
 
 def publish_news(articles: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -193,6 +178,10 @@ def publish_news(articles: DataFrame, routes: DataFrame) -> tuple[DataFrame, Dat
     routed = articles.join(post_routes(routes, "news"), "lang")
     messages = routed.where(F.col("description").isNotNull()).select(
         "topic", "poll_id", "position", M.encode_news(T.clean_text("description")).alias("value"))
-    dead = articles.where(F.col("description").isNull()).select(
+    return messages, unpublishable(articles)
+
+
+def unpublishable(articles: DataFrame) -> DataFrame:
+    """``poll_id, position, url, reason`` of articles without a description."""
+    return articles.where(F.col("description").isNull()).select(
         "poll_id", "position", "url", F.lit("null_text").alias("reason"))
-    return messages, dead

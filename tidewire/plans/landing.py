@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewire.functions import messages as M
 from tidewire.operators import landing as L
+from tidewire.operators.fields import field_types
 from tidewire.session import job_dir
 from tidewire.sources.tables import read_table
 
@@ -34,12 +37,9 @@ c AS (
 
 
 def load_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed posts from landed JSON lines; bad lines written to a dead-letter table."""
-    posts, dead = L.split_post_lines(read_table(spark, data_dir, "post_json"))
-    out = job_dir(spark, "load_posts_json", data_dir)
-    dead.write.parquet(out + "/dead_letters")
-    posts.write.parquet(out + "/posts")
-    return spark.read.parquet(out + "/posts")
+    """Typed posts from landed JSON lines; bad lines are written beside them as dead letters."""
+    lines = read_table(spark, data_dir, "post_json")
+    return L.land_post_lines(lines, job_dir(spark, "load_posts_json", data_dir))[0]
 
 
 LOAD_POSTS_JSON_SQL = f"""WITH {CLASSIFIED_SQL}
@@ -51,15 +51,40 @@ FROM c WHERE reason IS NULL"""
 
 def split_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed post lines that cannot be published, with the reason."""
-    _, dead = L.split_post_lines(read_table(spark, data_dir, "post_json"))
-    out = job_dir(spark, "split_dead_letters", data_dir) + "/dead_letters"
-    dead.write.parquet(out)
-    return spark.read.parquet(out)
+    lines = read_table(spark, data_dir, "post_json")
+    return L.land_post_lines(lines, job_dir(spark, "split_dead_letters", data_dir))[1]
 
 
 SPLIT_DEAD_LETTERS_SQL = f"WITH {CLASSIFIED_SQL} SELECT file, line_no, raw, reason FROM c WHERE reason IS NOT NULL"
 
 
+def landed_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of landed posts and news responses, with their types and how often they occur.
+
+    Nothing is known of the fields beforehand.  Post lines that aren't one whole JSON object are left out.
+    """
+    raw = read_table(spark, data_dir, "post_json")
+    posts = raw.where(F.schema_of_variant(M.parse_whole_json("raw")).startswith("OBJECT")).select("raw")
+    news = read_table(spark, data_dir, "news_polls").select(F.to_json(F.struct("*")))
+    found = [field_types(docs).select(F.lit(name).alias("source"), "*") for name, docs in (("posts", posts), ("news", news))]
+    return found[0].union(found[1])
+
+
+LANDED_JSON_FIELDS_SQL = """WITH RECURSIVE docs AS (
+  SELECT 'posts' AS source, file || ' ' || line_no AS doc, raw::JSON AS j FROM post_json WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'
+  UNION ALL SELECT 'news', poll_id::VARCHAR, to_json(n) FROM news_polls n),
+v AS (
+  SELECT source, doc, '' AS path, j FROM docs
+  UNION ALL
+  SELECT source, doc, CASE WHEN json_type(v.j) = 'ARRAY' THEN v.path || '[]' WHEN v.path = '' THEN e.key
+                           ELSE v.path || '.' || e.key END, e.value
+  FROM v, json_each(v.j) e WHERE json_type(v.j) IN ('OBJECT', 'ARRAY')),
+t AS (SELECT source, doc, path, CASE json_type(j) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+             WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS json_type
+      FROM v WHERE path <> '' AND json_type(j) <> 'NULL')
+SELECT source, path, json_type, count(DISTINCT doc) AS n_docs, count(*) AS n_values FROM t GROUP BY ALL"""
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of landed topic messages that decode."""
     return L.decode_messages(read_table(spark, data_dir, "topic_records"))

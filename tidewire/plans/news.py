@@ -13,7 +13,8 @@ from tidewire.session import job_dir
 from tidewire.sources import files
 from tidewire.sources.tables import read_table, read_table_stream
 from tidewire.streaming import sinks
-from tidewire.streaming.publish import SearchNews
+from tidewire.streaming.archive import UrlArchive
+from tidewire.streaming.publish import KeepPolls, SearchNews, new_descriptions
 
 POLLS = "news_polls"
 FLAT_COLUMNS = ("poll_id", "position", "lang", "source_id", "source_name", "author", "title",
@@ -128,16 +129,17 @@ UPSERT_COLUMNS = ("url", "poll_id", "polled_at", "first_seen", "times_seen", "la
                   "description", "publishedAt", "content")
 
 
-def archive_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One current row per article url.
+def _stored_archive(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The url archive in folder ``out``, after adding the polls that have landed since the last call."""
+    archive = UrlArchive(out + "/archive")
+    sinks.run_stream(read_table_stream(spark, data_dir, POLLS, S.NEWS_POLL), out + "/checkpoint", foreach_batch=archive)
+    return N.archive_view(archive.current(spark))
 
-    Each batch of polls adds its own version of every url it has to the stored archive; reading
-    the archive merges them.
-    """
+
+def archive_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One current row per article url, from an archive into which each batch of polls is merged."""
     out = work_dir or job_dir(spark, "archive_upsert", data_dir)
-    sink = sinks.BatchFolderSink(out + "/archive", lambda polls, _: N.upsert_archive(N.flatten_articles(polls)))
-    sinks.run_stream(read_table_stream(spark, data_dir, POLLS, S.NEWS_POLL), out + "/checkpoint", foreach_batch=sink)
-    return N.archive_view(N.merge_records(sinks.read_batches(spark, out + "/archive"))).select(*UPSERT_COLUMNS)
+    return _stored_archive(spark, data_dir, out).select(*UPSERT_COLUMNS)
 
 
 ARCHIVE_UPSERT_SQL = f"""WITH {FLAT_SQL},
@@ -168,12 +170,13 @@ def scheduled_news_search(spark: SparkSession, data_dir: str, work_dir: str | No
     """Each poll's page of the articles published in the 15 minutes before it, archived once.
 
     Searches the polls that have landed, or, given ``live_s``, those that land in so many seconds,
-    ``every`` interval.  The number of matches of every poll is kept beside the pages.
+    ``every`` interval.  Each batch is searched for in all articles that have landed by then.  The
+    number of matches of every poll is kept beside the pages.
     """
     out = work_dir or job_dir(spark, "scheduled_news_search", data_dir)
-    archive = N.archive_view(N.upsert_archive(_articles(spark, data_dir)))
+    search = SearchNews(out, lambda: _stored_archive(spark, data_dir, out + "/urls"))
     sinks.run_stream(read_table_stream(spark, data_dir, POLLS, S.NEWS_POLL), out + "/checkpoint",
-                     foreach_batch=SearchNews(out, archive), live_s=live_s, every=every)
+                     foreach_batch=search, live_s=live_s, every=every)
     return sinks.read_batches(spark, out + "/pages").drop("batch_id")
 
 
@@ -209,6 +212,32 @@ FROM flat f JOIN (SELECT DISTINCT lang, topic FROM topic_routes WHERE kind = 'ne
 WHERE f.description IS NOT NULL"""
 
 
+def live_news_publisher(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                        live_s: float | None = None, every: str = "15 minutes") -> DataFrame:
+    """Article descriptions published when they are new or have changed, each text once.
+
+    Publishes what has landed, or, given ``live_s``, what lands in so many seconds, ``every`` interval.
+    Beside the ``messages``, polls are archived with their totals, and articles without a description
+    go to ``dead_letters``.
+    """
+    out = work_dir or job_dir(spark, "live_news_publisher", data_dir)
+    polls = read_table_stream(spark, data_dir, POLLS, S.NEWS_POLL)
+    messages = new_descriptions(polls, read_table(spark, data_dir, "topic_routes"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, out + "/messages", batch_id, partition_by=["topic"])
+
+    live = live_s is not None
+    sinks.finish([sinks.start_stream(messages, out + "/publishing", foreach_batch=publish, every=every, live=live),
+                  sinks.start_stream(polls, out + "/keeping", foreach_batch=KeepPolls(out), every=every, live=live)], live_s)
+    return spark.read.schema("url string, text string, topic string").parquet(out + "/messages").select("topic", "url", "text")
+
+
+LIVE_NEWS_PUBLISHER_SQL = f"""WITH {FLAT_SQL}
+SELECT DISTINCT r.topic, f.url, {clean_sql('f.description')} || chr(10) AS text
+FROM flat f JOIN topic_routes r ON f.lang = r.lang AND r.kind = 'news' WHERE f.description IS NOT NULL"""
+
+
 WRITE_COLUMNS = ("poll_id", "position", "url", "title", "description", "content")
 
 
@@ -238,7 +267,7 @@ EXPORT_COLUMNS = ("url", "title", "source_name", "published_at", "lang")
 
 def archive_headlines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current archive titles exported as CSV with a header, one file set per language."""
-    view = N.archive_view(N.upsert_archive(_articles(spark, data_dir)))
+    view = N.archive_view(N.url_versions(_articles(spark, data_dir)))
     rows = view.where(F.col("title").isNotNull()).select(
         "url", "title", "source_name", F.col("publishedAt").alias("published_at"), "lang")
     out = job_dir(spark, "archive_headlines_export", data_dir) + "/headlines"

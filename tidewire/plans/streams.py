@@ -45,6 +45,25 @@ READ_TOPIC_SQL = """SELECT topic, partition, "offset", timestamp, TRY(decode(key
   TRY(decode(value)) AS value_text FROM topic_records WHERE topic IN ('posts_pt', 'posts_en')"""
 
 
+def subscribe_from_newest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          first_start: str = "2024-03-11T00:00:00Z") -> DataFrame:
+    """All topics from their newest record on, as of ``first_start``, read on through restarts.
+
+    Where reading began is kept in ``work_dir``, so a later run goes on after the last record read.
+    """
+    out = work_dir or job_dir(spark, "subscribe_from_newest", data_dir)
+    landed = read_table(spark, data_dir, "topic_records").where(F.col("timestamp") < F.to_timestamp(F.lit(first_start)))
+    records = subscribe(spark, table_path(data_dir, "topic_records"), starting="latest", positions=out + "/positions", landed=landed)
+    sinks.run_stream(L.expose_records(records).drop("key_text"), out + "/checkpoint", path=out + "/records")
+    return spark.read.parquet(out + "/records")
+
+
+SUBSCRIBE_FROM_NEWEST_SQL = """WITH s AS (
+  SELECT topic, partition, max("offset") + 1 AS start FROM topic_records WHERE timestamp < '2024-03-11 00:00:00+00' GROUP BY ALL)
+SELECT r.topic, r.partition, r."offset", r.timestamp, TRY(decode(value)) AS value_text
+FROM topic_records r LEFT JOIN s USING (topic, partition) WHERE start IS NULL OR r."offset" >= start"""
+
+
 def read_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The relayed lines read as a stream."""
     out = work_dir or job_dir(spark, "read_lines", data_dir)
@@ -83,7 +102,7 @@ def subscriber_word_counts(spark: SparkSession, data_dir: str, work_dir: str | N
     """Words of undecoded messages of all topics per 15-second window, ten of each window previewed.
 
     Counts what has landed, or, given ``live_s``, what lands in so many seconds, ``every`` interval.
-    Each trigger writes the ten highest of the counts it changed, per topic and window, to ``previews``.
+    Each trigger writes the ten highest counts of every topic and window it changed to ``previews``.
     """
     out = work_dir or job_dir(spark, "subscriber_word_counts", data_dir)
     records = read_table_stream(spark, data_dir, "topic_records", S.TOPIC_RECORD).where(F.col("value").isNotNull())
@@ -92,7 +111,10 @@ def subscriber_word_counts(spark: SparkSession, data_dir: str, work_dir: str | N
     def keep(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         sinks.write_batch(changed, out + "/changes", batch_id)
-        sinks.write_batch(SC.window_previews(changed), out + "/previews", batch_id)
+        known = None
+        if batch_id:
+            known = sinks.read_batches(spark, out + "/previews").where(F.col("batch_id") < batch_id)
+        sinks.write_batch(SC.window_previews(SC.preview_candidates(changed, known)), out + "/previews", batch_id)
         changed.unpersist()
 
     sinks.run_stream(SC.windowed_word_counts(texts, split=T.split_words), out + "/checkpoint", mode="update",

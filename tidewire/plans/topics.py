@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import documents as D
 from tidewire.operators import topics as TM
 from tidewire.functions.timefmt import parse_iso_utc
-from tidewire.operators.news import archive_view, flatten_articles, upsert_archive
+from tidewire.operators.news import archive_view, flatten_articles, url_versions
 from tidewire.plans.headlines import BASE, LANG, features
 from tidewire.session import job_dir
 from tidewire.sources.tables import read_table
@@ -66,7 +66,7 @@ def news_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     _, vocab, _, model = _fitted(spark, data_dir)
     model.save(saved + "/model")
     vocab.write.parquet(saved + "/vocabulary")
-    articles = archive_view(upsert_archive(flatten_articles(read_table(spark, data_dir, "news_polls"))))
+    articles = archive_view(url_versions(flatten_articles(read_table(spark, data_dir, "news_polls"))))
     titles = articles.where(parse_iso_utc("publishedAt").isNotNull()).select(
         "url", "title", "source_name", F.col("publishedAt").alias("published_at"), "lang")
     docs = D.headline_documents(titles, read_table(spark, data_dir, "stop_words"), [LANG])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewire import schemas as S
 from tidewire.operators import counts as C
 from tidewire.operators import trends as R
-from tidewire.operators.news import archive_view, flatten_articles, upsert_archive
+from tidewire.operators.news import archive_view, flatten_articles, url_versions
 from tidewire.operators import posts as P
 from tidewire.plans.news import ARCHIVE_UPSERT_SQL
 from tidewire.plans.posts import _TRACK_TOKENS, TRACK_POSTS_SQL
@@ -54,7 +54,7 @@ SELECT * FROM h WHERE n_posts >= 3 AND 8 * n_posts > prev_24h
 
 def term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily posts and news articles on each tracked term, and which came first."""
-    articles = archive_view(upsert_archive(flatten_articles(read_table(spark, data_dir, "news_polls"))))
+    articles = archive_view(url_versions(flatten_articles(read_table(spark, data_dir, "news_polls"))))
     return R.term_coverage(read_table(spark, data_dir, "feed_posts"), articles,
                            read_table(spark, data_dir, "track_terms"))
 

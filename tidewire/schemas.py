@@ -78,6 +78,13 @@ TOPIC_RECORD = StructType([
     StructField("timestamp", TimestampType()),
 ])
 
+# Where reading a partition of a topic begins.
+TOPIC_POSITION = StructType([
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("start", LongType()),
+])
+
 HEADLINE = StructType([StructField(c, StringType()) for c in
                        ("url", "title", "source_name", "published_at", "lang")])
 
@@ -86,3 +93,11 @@ RELAY_LINE = StructType([
     StructField("arrived_at", TimestampType()),
     StructField("value", StringType()),
 ])
+
+# The current version of an article url, with what is known of all its polls.
+URL_VERSION = StructType([
+    StructField("url", StringType()),
+    StructField("version", StructType([f for f in ARCHIVE_ARTICLE.fields if f.name != "url"])),
+    StructField("first_seen", TimestampType()),
+    StructField("times_seen", LongType()),
+])

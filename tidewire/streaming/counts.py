@@ -30,6 +30,20 @@ def window_previews(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(counts, ["topic", "window_start"], [F.col("n").desc(), F.col("word").asc()], k, "preview_rank")
 
 
+def preview_candidates(changed: DataFrame, previews: DataFrame | None = None) -> DataFrame:
+    """``topic, window_start, word, n`` of all words that may now be among a window's most frequent.
+
+    ``changed`` holds new counts, ``previews`` those of earlier ones.  As counts only rise, a word
+    whose count didn't change is among the highest only if it was so in the last preview.
+    """
+    window = ["topic", "window_start"]
+    counts = changed.select(*window, "word", "n")
+    if previews is not None:
+        touched = changed.select(window).distinct()
+        counts = counts.union(previews.join(touched, window, "left_semi").select(*window, "word", "n"))
+    return counts.groupBy(*window, "word").agg(F.max("n").alias("n"))
+
+
 def event_time_word_counts(posts: DataFrame, seconds: int = 15, delay: str = "30 seconds") -> DataFrame:
     """Cleaned-word counts in event-time windows behind a watermark (append mode).
 

@@ -8,10 +8,12 @@ after a failure is not written twice.  Readers turn the folders back into a tabl
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.operators.common import pick_one
 
@@ -22,6 +24,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder; only for those that the caller has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
@@ -75,26 +83,43 @@ def run_stream(df: DataFrame, checkpoint: str, mode: str = "append",
     """Run a streaming query until the input available now is processed.
 
     With ``live_s`` it stays up for that many seconds instead and starts a batch ``every`` interval.
+    The other arguments are those of ``start_stream``.
+    """
+    finish([start_stream(df, checkpoint, mode, foreach_batch, path, fmt, partition_by, every, live_s is not None)], live_s)
+
+
+def start_stream(df: DataFrame, checkpoint: str, mode: str = "append",
+                 foreach_batch: Callable[[DataFrame, int], None] | None = None,
+                 path: str | None = None, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                 every: str = "15 seconds", live: bool = False) -> StreamingQuery:
+    """Start a query over the input available now or, if ``live``, one with a batch ``every`` interval.
 
     With ``foreach_batch`` each micro-batch is handed to it; otherwise rows go to the file sink
     at ``path`` (exactly-once through its metadata log).
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
-    w = w.trigger(processingTime=every) if live_s else w.trigger(availableNow=True)
+    w = w.trigger(processingTime=every) if live else w.trigger(availableNow=True)
     if foreach_batch is not None:
         w = w.foreachBatch(foreach_batch)
     else:
         w = w.format(fmt).option("path", path)
         if partition_by:
             w = w.partitionBy(*partition_by)
-    q = w.start()
-    if live_s:
-        q.awaitTermination(live_s)
+    return w.start()
+
+
+def finish(queries: Sequence[StreamingQuery], live_s: float | None = None) -> None:
+    """Wait for queries that run side by side: until they end or, with ``live_s``, for so many seconds."""
+    end = time.monotonic() + (live_s or 0)
+    for q in queries:
+        if live_s:
+            q.awaitTermination(max(0.1, end - time.monotonic()))
+        else:
+            q.awaitTermination()
+    for q in queries:
         q.stop()
-    else:
-        q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
