@@ -7,7 +7,7 @@ from tidewire.operators.posts import phrase_index, token_frequencies, track_matc
 TERM = "term_id long, kind string, value string, lang string"
 
 
-def test_a_very_common_word_is_not_looked_up(spark):
+def test_a_very_common_word_is_not_looked_up(spark, monkeypatch):
     # Made-up posts, all of which hold the longest word of the phrases.
     posts = spark.range(2_000).select(
         F.col("id").alias("post_id"), F.lit("pt").alias("lang"),
@@ -19,6 +19,10 @@ def test_a_very_common_word_is_not_looked_up(spark):
     assert index == {i: f"w{i}" for i in range(50)} | {100: "universally", 101: "w2", 102: "w3"}
     want = {(i, i % 100) for i in range(2_000) if i % 100 < 50} | {(i, 100) for i in range(2_000)} | {(i, 101) for i in range(2, 2_000, 100)}
     assert sorted(map(tuple, track_posts(posts, terms).collect())) == sorted(want)
+    # Terms too large to broadcast.
+    monkeypatch.setattr("tidewire.operators.posts.BROADCAST_TEXT", 10)
+    plan = track_matches(posts, terms)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [token" in plan
     # Which token a term is looked up by makes no difference to the matches.
     assert sorted(map(tuple, track_matches(posts, terms).collect())) == sorted(want)
 

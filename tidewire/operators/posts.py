@@ -22,6 +22,9 @@ POST_COLUMNS = ("post_id", "ts", "received_at", "author", "lang", "lon", "lat",
 DEFAULT_BOX = (-130.0, -20.0, 100.0, 50.0)
 DEFAULT_TRACK = "#"
 
+# Most bytes of tracked terms that are sent to every executor.
+BROADCAST_TEXT = 8 << 20
+
 
 def dedupe_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``post_id``.
@@ -73,12 +76,16 @@ def track_matches(posts: DataFrame, terms: DataFrame, carry: Sequence[str] = (),
 
     A post is looked up in the ``phrase_index`` by each of its tokens, and the other tokens of the
     few terms found there are checked in the post's own token array.  No tokens are grouped: only
-    the matches are shuffled, to count re-delivered copies once.  Posts stay in their scan as long
-    as Spark finds the index small enough to broadcast.
+    the matches are shuffled, to count re-delivered copies once.  The index goes to where the posts
+    are, unless the terms have more than ``BROADCAST_TEXT`` bytes of text; then both are shuffled.
     """
+    index = phrase_index(terms, frequencies)
+    small = (terms.agg(F.sum(F.octet_length("value"))).first()[0] or 0) <= BROADCAST_TEXT
     own = posts.where(F.col("text").isNotNull()).select(
         "post_id", F.col("lang").alias("_lang"), *carry, F.array_distinct(T.track_tokens("text")).alias("_toks"))
-    looked_up = own.withColumn("token", F.explode("_toks")).join(phrase_index(terms, frequencies), "token")
+    # Unlike explode, explode_outer adds no filter in front that would cut up each text once more.
+    looked_up = own.withColumn("token", F.explode_outer("_toks")).join(
+        F.broadcast(index) if small else index.hint("merge"), "token")
     matches = looked_up.where((F.col("term_lang").isNull() | (F.col("term_lang") == F.col("_lang")))
                               & (F.size(F.array_except("term_toks", "_toks")) == 0))
     return matches.select("post_id", "term_id", *carry).distinct()

@@ -20,7 +20,7 @@ class UrlArchive:
     of it.  Parts that this handler wrote are deleted one batch after they were replaced.
     """
 
-    def __init__(self, path: str, parts: int = 64):
+    def __init__(self, path: str, parts: int = 32):
         self.path, self.parts = path, parts
         self._written: set[str] = set()
         self._replaced: list[str] = []
