@@ -7,8 +7,10 @@ where a model needs them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,13 +76,42 @@ def _bound(x: float, n_docs: int) -> float:
     return x if x >= 1 else x * n_docs
 
 
+def _frequent_terms(share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0)
+            pairs = pa.table({"doc": pc.list_parent_indices(words), "term": pc.list_flatten(words)})
+            df = pairs.group_by(["doc", "term"]).aggregate([]).group_by("term").aggregate([([], "count_all")])
+            # A little less than the share, so that rounding never drops a term that has it exactly.
+            yield from df.filter(pc.field("count_all") >= share * batch.num_rows - 1e-6).select(["term"]).to_batches()
+    return run
+
+
+def frequent_terms(docs: DataFrame, share: float) -> DataFrame:
+    """``term``: all terms that at least ``share`` of the documents hold, and some others.
+
+    Such a term reaches the share in at least one of the batches in which documents are read.  Each
+    batch therefore names its own frequent terms, and all others stay where they are.
+    """
+    return docs.select("words").mapInArrow(_frequent_terms(share), "term string").distinct()
+
+
 def build_vocabulary(docs: DataFrame, min_df: float = 0.01, max_df: float = 0.98,
                      size: int = 2 ** 18, n_docs: int | None = None) -> DataFrame:
     """Terms with ``min_df <= df <= max_df`` (fractions of N, or counts when >= 1), ranked by
-    tf desc then term: ``term_id, term, tf, df``."""
+    tf desc then term: ``term_id, term, tf, df``.
+
+    With a fraction as lower bound only ``frequent_terms`` are counted, so the long tail of rare
+    words is never shuffled.
+    """
     n_docs = docs.count() if n_docs is None else n_docs
-    stats = docs.select("doc_id", F.explode("words").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("tf"), F.count_distinct("doc_id").alias("df"))
+    # Every word counts for tf, and once per document for df.
+    used = F.transform("words", lambda w: F.struct(w.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df")))
+    held = F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df")))
+    counted = docs.select(F.inline(F.concat(used, held)))
+    if 0 < min_df < 1:
+        counted = counted.join(frequent_terms(docs, min_df), "term", "left_semi")
+    stats = counted.groupBy("term").agg(F.sum("tf").alias("tf"), F.sum("df").alias("df"))
     kept = stats.where((F.col("df") >= _bound(min_df, n_docs)) & (F.col("df") <= _bound(max_df, n_docs)))
     ranked = consecutive_index(kept, [F.col("tf").desc(), F.col("term").asc()], "term_id")
     return ranked.where(F.col("term_id") < size).select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions import text as T
@@ -141,26 +141,35 @@ def frame_lines(posts: DataFrame) -> DataFrame:
     return uniq.select("post_id", F.posexplode(T.frame_lines("text")).alias("line_no", "line"))
 
 
-def late_posts(posts: DataFrame, delay_seconds: int = 30, bucket_seconds: int = 60) -> DataFrame:
+def _arrival_slice(posts: DataFrame, slices: int) -> Column:
+    """Number of a post's slice of arrival time; slices hold about as many posts each."""
+    at = posts.select(F.unix_micros("received_at").cast("double").alias("at"))
+    cuts = at.approxQuantile("at", [i / slices for i in range(1, slices)], 0.1 / slices) if slices > 1 else []
+    bounds = F.array(*(F.lit(int(c)) for c in sorted(set(cuts)))).cast("array<bigint>")
+    return F.size(F.filter(bounds, lambda b: b <= F.unix_micros("received_at")))
+
+
+def late_posts(posts: DataFrame, delay_seconds: int = 30, slices: int | None = None) -> DataFrame:
     """Posts that arrive behind an event-time watermark.
 
     In arrival order, a post's watermark is the largest ``ts`` among posts received strictly
-    earlier, minus ``delay_seconds``.  The running maximum is computed in two levels: a
-    per-bucket maximum (one row per ``bucket_seconds`` of arrival time) with a prefix over the
-    buckets, and a running maximum inside each bucket.  No step sees all posts in one task.
+    earlier, minus ``delay_seconds``.  The running maximum is computed in two levels: one maximum
+    per slice of arrival time, carried over to all later slices, and a running maximum inside each
+    slice.  Slices are cut where posts are, so a burst is shared out over tasks, and posts that
+    arrive at the same instant stay together.  There are ``slices`` of them, by default as many as
+    the session has shuffle partitions.
     """
-    uniq = dedupe_posts(posts, ["post_id", "ts", "received_at"])
-    rb = uniq.withColumn("_rb", floor_time("received_at", bucket_seconds)) \
-             .withColumn("_ru", F.unix_micros("received_at"))
-    buckets = rb.groupBy("_rb").agg(F.max("ts").alias("_bmax"))
-    before = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("_rb", F.max("_bmax").over(before).alias("_before"))
-    inner = Window.partitionBy("_rb").orderBy("_ru").rangeBetween(Window.unboundedPreceding, -1)
-    rb = rb.withColumn("_within", F.max("ts").over(inner))
-    joined = rb.join(buckets, "_rb")
+    slices = slices or int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = _arrival_slice(posts, slices)
+    uniq = dedupe_posts(posts, ["post_id", "ts", "received_at"]).withColumn("_slice", cut) \
+        .withColumn("_ru", F.unix_micros("received_at"))
+    # One row per slice.
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = uniq.groupBy("_slice").agg(F.max("ts").alias("_max")).select("_slice", F.max("_max").over(earlier).alias("_before"))
+    inner = Window.partitionBy("_slice").orderBy("_ru").rangeBetween(Window.unboundedPreceding, -1)
+    joined = uniq.withColumn("_within", F.max("ts").over(inner)).join(carried, "_slice")
     wm = F.greatest("_before", "_within") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    flagged = joined.withColumn("_wm", wm)
-    late = flagged.where(F.col("ts") < F.col("_wm"))
+    late = joined.withColumn("_wm", wm).where(F.col("ts") < F.col("_wm"))
     return late.select("post_id", "ts", "received_at",
                        (F.unix_micros("_wm") - F.unix_micros("ts")).alias("lateness_us"))
 
