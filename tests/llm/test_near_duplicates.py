@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import prose
+from tidewire.llm import near_duplicates as module
 from tidewire.llm.components import connected_components
-from tidewire.llm.near_duplicates import BINS, band_keys, band_rows, near_duplicates
+from tidewire.llm.near_duplicates import BINS, band_keys, band_rows, join_parts, near_duplicates, signature
 from tidewire.llm.shingles import shingle_sets
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,6 +64,40 @@ def test_chains_of_edits_match_all_pairs(spark, percent):
     assert grouped(docs, percent) == expected(rows, percent)
 
 
+def test_groups_larger_than_a_block_match_all_pairs(spark, monkeypatch):
+    """Copies of three texts with edits, in blocks of ten documents."""
+    monkeypatch.setattr(module, "BLOCK_DOCUMENTS", 10)
+    rng, rows = np.random.default_rng(5), []
+    for i in range(180):
+        words = prose(40 + i % 3, 150)
+        for at in rng.choice(150, i % 6, replace=False):
+            words[at] = f"w{rng.integers(10**9)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert grouped(docs) == expected(rows)
+
+
+def compared_pairs(texts, percent=85):
+    sets = list(shingle_sets(texts))
+    bands = np.array([band_keys(signature(s), band_rows(percent)) for s in sets])
+    each = np.arange(len(sets))
+    links, compared = join_parts(sets, bands, each, each, np.zeros(len(sets)), percent)
+    return len(links), compared
+
+
+def test_half_alike_texts_are_rarely_compared():
+    shared = prose(8, 200)
+    texts = [" ".join(shared + prose(1000 + i, 100)) for i in range(400)]
+    links, compared = compared_pairs(texts)
+    assert links == 0
+    assert compared < 400 * 399 / 2 / 4
+
+
+def test_copies_are_compared_once():
+    words = prose(9, 300)
+    assert compared_pairs([" ".join(words + [f"w{i}"]) for i in range(400)]) == (399, 399)
+
+
 @pytest.mark.parametrize("percent", [60, 80, 85, 95])
 def test_pairs_at_the_threshold_share_a_bucket(percent):
     rng, missed = np.random.default_rng(4), 0

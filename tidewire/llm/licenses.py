@@ -9,6 +9,7 @@ such pair, so their words are looked at once.  The other words of the notice onl
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -47,7 +48,8 @@ NOTICES = (
 
 def text_words(text: Column) -> Column:
     """Lower-case runs of ASCII letters, digits and all other characters beyond ASCII."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.filter(words, lambda w: w != "")
 
 

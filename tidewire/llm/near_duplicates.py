@@ -6,9 +6,11 @@
 2. Documents with equal sets form a class, and only its smallest id goes on.
 3. Signatures are cut into bands.  Documents that agree on a band share a bucket, and each member
    is tied to the bucket's smallest id only: a star has as many edges as members, not pairs.
-4. Components of these candidate stars hold every pair that shares a bucket.  Inside them, full
-   shingle sets are compared block by block, and only links that join two parts are returned.
-5. Components of the confirmed links are the groups.
+4. Each document meets the smallest head of its buckets, and the others that meet it there.  Full
+   shingle sets confirm the links, which joins most copies at the cost of one transport each.
+5. Where a bucket still holds several parts, its members meet across the parts.  Only pairs that
+   share a bucket and aren't joined yet are compared, and large groups meet block by block.
+6. Components of the confirmed links are the groups.
 
 The bands follow from the threshold: as many rows each as let a pair that is just at it miss every
 bucket in at most one case of 10,000, for thresholds from 4 percent on.
@@ -85,40 +87,57 @@ def _profiles(width: int, rows: int):
     return run
 
 
-def _sets(width: int):
+def _sets(width: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), width)]
-            yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
+            sets = list(shingle_sets(batch.column("text").to_pylist(), width))
+            bands = [band_keys(signature(s), rows).tobytes() if len(s) else b"" for s in sets]
+            yield (batch.drop_columns(["text"]).append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
+                   .append_column("bands", pa.array(bands, pa.binary())))
     return run
 
 
-def _links(percent: int):
-    """Links between documents of two blocks, as few as join the same documents."""
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("doc_id").sort_values("doc_id")
-        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        names, ids = np.unique(np.concatenate(sets), return_inverse=True)
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        docs, side = block["doc_id"].to_numpy(), block["block"].to_numpy()
-        one_block = (block["low"] == block["high"]).iloc[0]
-        part, held, found = np.arange(len(docs)), np.zeros(len(names), bool), []
-        for i in range(len(docs)):
-            if not one_block and side[i] != block["low"].iloc[0]:
+def join_parts(sets: list[np.ndarray], bands: np.ndarray, part: np.ndarray, met: np.ndarray, side: np.ndarray,
+               percent: int) -> tuple[list[tuple[int, int]], int]:
+    """Links that join parts, as positions in ``sets``, and the number of pairs compared for them.
+
+    Compared are pairs that share a bucket (``bands``, a row per set), belong to different parts by
+    then, and have neither ``met`` before nor, where there are two sides, the same ``side``.
+    """
+    sizes, part = np.array([len(s) for s in sets]), part.copy()
+    names, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    ids = np.split(ids, np.cumsum(sizes)[:-1])
+    held, links, compared, two = np.zeros(len(names), bool), [], 0, len(np.unique(side)) > 1
+    for i in range(len(sets) - 1):
+        rest = i + 1 + np.flatnonzero((part[i + 1:] != part[i]) & (met[i + 1:] != met[i]))
+        if two:
+            rest = rest[side[rest] != side[i]]
+        alike = 100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])
+        rest = rest[alike]
+        rest = rest[(bands[rest] == bands[i]).any(axis=1)]
+        held[ids[i]] = True
+        for j in rest:
+            if part[j] == part[i]:
                 continue
-            held[ids[starts[i]:ends[i]]] = True
-            common = np.add.reduceat(held[ids], starts, dtype=np.int64)
-            held[ids[starts[i]:ends[i]]] = False
-            near = 100 * common >= percent * (sizes + sizes[i] - common)
-            if not one_block:
-                near &= side != side[i]
-            for p in np.unique(part[near & (part != part[i])]):
-                j = np.flatnonzero(near & (part == p))[0]
-                found.append((docs[i], docs[j]))
-                part[part == p] = part[i]
-        return pd.DataFrame(found, columns=["u", "v"], dtype=np.int64)
+            compared += 1
+            common = np.count_nonzero(held[ids[j]])
+            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                links.append((i, j))
+                part[part == part[j]] = part[i]
+        held[ids[i]] = False
+    return links, compared
+
+
+def _links(percent: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group[group["shingles"].str.len() > 0].drop_duplicates(["doc_id", "shingles"]).sort_values("doc_id")
+        links = []
+        if len(group) > 1:
+            sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+            bands = np.frombuffer(b"".join(group["bands"]), np.uint64).reshape(len(group), -1)
+            links, _ = join_parts(sets, bands, *(group[c].to_numpy() for c in ("part", "met", "side")), percent)
+        docs = group["doc_id"].to_numpy()
+        return pd.DataFrame([(docs[i], docs[j]) for i, j in links], columns=["u", "v"], dtype=np.int64)
     return run
 
 
@@ -129,7 +148,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     row: ``doc_id, n_shingles, component_id, kept``.  ``component_id`` is the smallest id that
     links lead to, and ``kept`` marks that document.  A text without words (null, empty or blank)
     is linked with nothing, and so is a row without an id, whose ``component_id`` is null; both are
-    kept.  Rows that repeat an id and its text share one result.
+    kept.  Rows that repeat an id and its text share one result.  Texts that differ but share an id
+    may be linked by either of them, so give such rows ids of their own first.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(docs.mapInArrow(_profiles(width, band_rows(percent)), _PROFILE), "shingle-profiles")
@@ -140,13 +160,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     members = linkable.join(classes, keys, "left").withColumn("leader", F.coalesce("leader", "doc_id"))
     leaders = members.where("doc_id = leader")
 
-    buckets = leaders.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(
-        "head != last")
-    stars = buckets.join(heads, "bucket").select(F.col("doc_id").alias("u"), F.col("head").alias("v"))
-    candidates = connected_components(stars)
-
-    groups = connected_components(_confirmed(docs, leaders, candidates, percent, width))
+        "head != last").drop("last")
+    stars = stored(buckets.join(heads, "bucket"), "bucket-stars")
+    homes = stored(_placed(stars.groupBy("doc_id").agg(F.min("head").alias("unit"), F.max("n_shingles").alias("n_shingles"))),
+                   "bucket-homes")
+    compare = _Comparison(docs, percent, width)
+    near_heads = stored(compare.at_home(homes), "links-at-home")
+    links = near_heads.union(compare.across(stars, homes, connected_components(near_heads)))
+    groups = connected_components(links)
     grouped = members.join(groups, members["leader"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "leader").alias("component_id"))
     single = profiles.where("n_shingles = 0 or doc_id is null").select(
@@ -155,17 +178,54 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _confirmed(docs: DataFrame, leaders: DataFrame, candidates: DataFrame, percent: int, width: int) -> DataFrame:
-    """Links on full shingle sets inside each component of candidates."""
-    sized = leaders.select("doc_id", "n_shingles").join(
-        candidates.withColumnRenamed("node", "doc_id"), "doc_id")
-    blocks = sized.groupBy("component").agg(F.greatest(
+def _placed(rows: DataFrame) -> DataFrame:
+    """Cut each ``unit`` of documents into as many ``blocks`` as its size asks for; ``block`` is a document's own."""
+    blocks = rows.groupBy("unit").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    placed = stored(sized.join(blocks, "component").select(
-        "doc_id", "component", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")), "shingle-blocks")
-    sets = docs.join(placed, "doc_id").mapInArrow(
-        _sets(width), "doc_id long, component long, blocks long, block long, shingles binary")
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "doc_id", "component", "block", "shingles",
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return pairs.groupBy("component", "low", "high").applyInPandas(_links(percent), "u long, v long")
+    return rows.join(blocks, "unit").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+
+class _Comparison:
+    """Confirms candidate links on the full shingle sets of ``docs``."""
+
+    def __init__(self, docs: DataFrame, percent: int, width: int):
+        self.docs, self.percent, self.width = docs, percent, width
+
+    def _confirmed(self, meetings: DataFrame) -> DataFrame:
+        """Links within each ``unit, low, high`` of ``meetings``."""
+        meetings = meetings.select("doc_id", "unit", "low", "high", "side", "part", "met")
+        sets = self.docs.join(meetings, "doc_id").mapInArrow(
+            _sets(self.width, band_rows(self.percent)), "doc_id long, unit long, low long, high long, side long, "
+            "part long, met long, shingles binary, bands binary")
+        return sets.groupBy("unit", "low", "high").applyInPandas(_links(self.percent), "u long, v long")
+
+    def at_home(self, homes: DataFrame) -> DataFrame:
+        """Links among documents with the same smallest head, which joins each of their blocks."""
+        own = homes.select("doc_id", "unit", F.col("block").alias("low"))
+        heads = homes.groupBy("unit").agg(F.max("blocks").alias("blocks")).select(
+            F.col("unit").alias("doc_id"), "unit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("low"))
+        return self._confirmed(own.union(heads).distinct().select(
+            "*", F.col("low").alias("high"), F.lit(0).cast("long").alias("side"),
+            F.col("doc_id").alias("part"), F.col("doc_id").alias("met")))
+
+    def across(self, stars: DataFrame, homes: DataFrame, joined: DataFrame) -> DataFrame:
+        """Links between parts that share a bucket and were not at home in the same block."""
+        known = homes.select("doc_id", F.xxhash64("unit", "block").alias("met")).join(
+            joined, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "met", F.coalesce("component", "doc_id").alias("part"))
+        members = stars.join(known, "doc_id")
+        several = members.groupBy("bucket").agg(
+            F.min("part").alias("a"), F.max("part").alias("b"), F.min("met").alias("c"), F.max("met").alias("d")).where(
+            "a != b and c != d").select("bucket")
+        open_stars = stored(members.join(several, "bucket"), "open-stars")
+        units = connected_components(open_stars.select(F.col("doc_id").alias("u"), F.col("head").alias("v")))
+        sized = open_stars.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("n_shingles", "part", "met")))
+        placed = stored(_placed(sized.join(units, F.col("doc_id") == F.col("node")).select(
+            "doc_id", "n_shingles", "part", "met", F.col("component").alias("unit"))), "open-blocks")
+
+        # A document goes only where another part of one of its buckets is.
+        spots = open_stars.select("doc_id", "bucket").join(placed, "doc_id")
+        others = spots.groupBy("bucket", F.col("block").alias("other")).agg(F.min("part").alias("a"), F.max("part").alias("b"))
+        return self._confirmed(spots.join(others, "bucket").where("a != part or b != part").select(
+            "doc_id", "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+            F.col("block").alias("side"), "part", "met").distinct())
