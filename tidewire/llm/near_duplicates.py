@@ -192,8 +192,12 @@ class _Comparison:
         self.docs, self.percent, self.width = docs, percent, width
 
     def _confirmed(self, meetings: DataFrame) -> DataFrame:
-        """Links within each ``unit, low, high`` of ``meetings``."""
-        meetings = meetings.select("doc_id", "unit", "low", "high", "side", "part", "met")
+        """Links within each ``unit, low, high`` of ``meetings``.
+
+        Meetings are stored first: where their files are small, Spark broadcasts them instead of
+        shuffling all texts.
+        """
+        meetings = stored(meetings.select("doc_id", "unit", "low", "high", "side", "part", "met"), "meetings")
         sets = self.docs.join(meetings, "doc_id").mapInArrow(
             _sets(self.width, band_rows(self.percent)), "doc_id long, unit long, low long, high long, side long, "
             "part long, met long, shingles binary, bands binary")
