@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import documents as D
 from tidewire.operators import topics as TM
+from tidewire.sources.models import stored_topic_model
 
 
 @pytest.fixture()
@@ -15,11 +16,9 @@ def fixed(spark):
     phi = spark.createDataFrame(
         [(0, 0, "x", 0.6), (0, 1, "y", 0.3), (0, 2, "z", 0.1),
          (1, 0, "x", 0.1), (1, 1, "y", 0.2), (1, 2, "z", 0.7)], "topic int, term_id int, term string, phi double")
-    theta = spark.createDataFrame([(0, 0, 0.9), (0, 1, 0.1), (1, 0, 0.2), (1, 1, 0.8)],
-                                  "doc_id long, topic int, theta double")
+    mixtures = spark.createDataFrame([(0, [0.9, 0.1]), (1, [0.2, 0.8])], "doc_id long, mixture array<double>")
     lengths = spark.createDataFrame([(0, 10), (1, 30)], "doc_id long, n long")
-    theta_n = TM.attach_doc_lengths(theta, lengths)
-    prev = TM.topic_prevalence(theta_n, TM.filter_valid_docs(theta_n))
+    prev = TM.topic_prevalence(TM.filter_valid_docs(TM.attach_doc_lengths(mixtures, lengths)))
     return phi, prev
 
 
@@ -56,9 +55,23 @@ def test_distances_of_many_topics(spark):
 def test_valid_documents(spark):
     # made-up mixtures: two valid, three invalid
     rows = [(0, [0.5, 0.5]), (1, [0.0, 0.0]), (2, [0.5, 0.4]), (3, [float("nan"), 1.0]), (4, [0.5, 0.5000000001])]
-    theta = spark.createDataFrame([(d, k, v, 1) for d, vs in rows for k, v in enumerate(vs)],
-                                  "doc_id long, topic int, theta double, n long")
-    assert sorted(r["doc_id"] for r in TM.filter_valid_docs(theta).collect()) == [0, 4]
+    mixtures = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, mixture array<double>, n long")
+    valid = TM.filter_valid_docs(mixtures)
+    assert sorted(r["doc_id"] for r in valid.collect()) == [0, 4]
+    assert TM.topic_prevalence(valid.where("n > 1")).count() == 0
+
+
+def test_a_stored_model_is_fitted_once(spark, scratch):
+    docs = spark.createDataFrame([(i, ["chuva", "voto"][i % 2:] * 3) for i in range(20)], "doc_id long, words array<string>")
+    fits = []
+
+    def fit():
+        fits.append(1)
+        return TM.fit_lda(TM.count_features(docs, ["chuva", "voto"]), k=2, max_iter=2)
+
+    first, again = (stored_topic_model(spark, scratch + "/models", fit) for _ in range(2))
+    assert len(fits) == 1
+    assert first.topicsMatrix() == again.topicsMatrix()
 
 
 def test_format_weights_rounds_half_even_on_binary_value(spark):
@@ -99,7 +112,7 @@ def test_lda_laws_and_planted_topics(spark):
     phi = TM.model_topic_terms(model, vocab)
     sums = [r["s"] for r in phi.groupBy("topic").agg(F.sum("phi").alias("s")).collect()]
     assert sums == pytest.approx([1.0, 1.0], abs=1e-6)
-    theta = TM.document_topics(model, feats)
+    theta = TM.spread_mixtures(TM.document_mixtures(model, feats))
     per_doc = {r["doc_id"]: r["s"] for r in theta.groupBy("doc_id").agg(F.sum("theta").alias("s")).collect()}
     assert per_doc[200] == 0.0
     assert all(abs(v - 1) < 1e-6 for d, v in per_doc.items() if d != 200)

@@ -41,6 +41,25 @@ def top_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
     return top.select("rank", "hashtag", "hashtag_count")
 
 
+def related_hashtags(posts: DataFrame) -> DataFrame:
+    """Hashtags used together: ``tag_a, tag_b, n_both, n_a, n_b, lift``, ``tag_a`` before ``tag_b``.
+
+    ``lift`` compares the posts with both to what chance would give among posts with a hashtag.
+    Pairs are formed within a post only, and counted before the shuffle.
+    """
+    uniq = dedupe_posts(posts.where(F.col("text").isNotNull()), ["post_id", "text"])
+    tagged = uniq.select(F.array_sort(F.array_distinct(T.extract_hashtags("text"))).alias("tags")).where(F.size("tags") > 0)
+    each = count_words(tagged, F.col("tags"), name="tag")
+    later = lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))
+    pairs = tagged.select(F.explode(F.flatten(F.transform("tags", later))).alias("pair")).groupBy("pair.tag_a", "pair.tag_b").agg(
+        F.count(F.lit(1)).alias("n_both"))
+    total = tagged.agg(F.count(F.lit(1))).scalar()
+    return (pairs.join(each.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+            .join(each.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
+            .select("tag_a", "tag_b", "n_both", "n_a", "n_b",
+                    (F.col("n_both") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
+
+
 def preview_counts(counts: DataFrame, k: int = 10) -> DataFrame:
     """A repeatable preview of word counts: ``rank, word, n`` by ``n`` desc then word."""
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k).select("rank", "word", "n")

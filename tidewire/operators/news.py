@@ -185,3 +185,27 @@ def unpublishable(articles: DataFrame) -> DataFrame:
     """``poll_id, position, url, reason`` of articles without a description."""
     return articles.where(F.col("description").isNull()).select(
         "poll_id", "position", "url", F.lit("null_text").alias("reason"))
+
+
+def missed_requests(polls: DataFrame, minutes: int = 15, page_size: int = 100) -> DataFrame:
+    """Requests that would fetch what a news poller missed.
+
+    ``lang, query, kind, from_at, to_at, first_page, last_page``.  A successful poll covers the
+    ``minutes`` before it.  ``gap`` rows are the longest ranges that no poll of their language and
+    query covers, between its first and its last poll, failed ones included.  ``pages`` rows are
+    result pages behind the last one that was asked for.
+    """
+    key, span = ["lang", "query"], F.expr(f"INTERVAL {minutes} MINUTES")
+    ok = polls.where("status = 'ok'").groupBy(*key, "polled_at").agg(
+        F.max("page").cast("long").alias("page"), F.max(F.coalesce("totalResults", F.lit(0))).alias("total")).select(
+        *key, "page", "total", (F.col("polled_at") - span).alias("from_at"), F.col("polled_at").alias("to_at"))
+    ends = polls.groupBy(*key).agg((F.min("polled_at") - span).alias("first"), F.max("polled_at").alias("last"))
+    # Empty ranges at both ends turn what is missing there into gaps between neighbours.
+    ranges = ok.select(*key, "from_at", "to_at").union(ends.select(*key, "first", "first")).union(ends.select(*key, "last", "last"))
+    before = F.lag("to_at").over(Window.partitionBy(*key).orderBy("from_at", "to_at"))
+    gaps = ranges.withColumn("before", before).where("from_at > before").select(
+        *key, F.lit("gap").alias("kind"), F.col("before").alias("from_at"), F.col("from_at").alias("to_at"),
+        F.lit(1).cast("long").alias("first_page"), F.lit(None).cast("long").alias("last_page"))
+    pages = ok.withColumn("last_page", F.ceil(F.col("total") / page_size)).where("last_page > page").select(
+        *key, F.lit("pages").alias("kind"), "from_at", "to_at", (F.col("page") + 1).alias("first_page"), "last_page")
+    return gaps.union(pages)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,10 +65,15 @@ def heaviest_terms(topic_terms: DataFrame, n: int = 15) -> DataFrame:
                       F.transform("_t", lambda x: x["phi"]).alias("weights"))
 
 
-def document_topics(model, features: DataFrame) -> DataFrame:
-    """``doc_id, topic, theta`` for every document (all zeros for one without vocabulary)."""
-    t = model.transform(features).select("doc_id", vector_to_array("topicDistribution").alias("_d"))
-    return t.select("doc_id", F.posexplode("_d").alias("topic", "theta"))
+def document_mixtures(model, features: DataFrame) -> DataFrame:
+    """``doc_id, mixture``: every document's topic shares (all zeros for one without vocabulary)."""
+    return model.transform(features).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
+
+
+def spread_mixtures(mixtures: DataFrame) -> DataFrame:
+    """A row per document and topic, ``topic, theta``, from whole mixtures; other columns stay."""
+    kept = [c for c in mixtures.columns if c != "mixture"]
+    return mixtures.select(*kept, F.posexplode("mixture").alias("topic", "theta"))
 
 
 def topic_trend(model, vocab: DataFrame, docs: DataFrame, n_terms: int = 15) -> DataFrame:
@@ -100,9 +106,9 @@ def standin_model(docs: DataFrame, vocab: DataFrame, own_share: float = 0.65,
                   zero_every: int = 25) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     """A deterministic topic model with known values, for checking the explorer tables.
 
-    Returns ``(topics, phi, theta, n_topics)``:
+    Returns ``(topics, phi, mixtures, n_topics)``:
     ``phi[k, w] = (count of w in topic-k documents + 1) / (vocabulary tokens in topic k + |V|)``;
-    ``theta[d, k]`` is ``own_share`` for the document's own source and the rest spread evenly
+    ``mixture[k]`` is ``own_share`` for the document's own source and the rest spread evenly
     (1 with a single topic), all 0 when ``doc_id % zero_every == 0``.
     """
     topics = source_topics(docs)
@@ -120,38 +126,38 @@ def standin_model(docs: DataFrame, vocab: DataFrame, own_share: float = 0.65,
         ((F.coalesce("_occ", F.lit(0)) + 1) / (F.coalesce("_tot", F.lit(0)) + F.lit(n_terms))).alias("phi"))
     other = (1.0 - own_share) / (n_topics - 1) if n_topics > 1 else 0.0
     mine = own_share if n_topics > 1 else 1.0
-    th = own.select("doc_id", F.col("topic").alias("_own"),
-                    F.explode(F.sequence(F.lit(0), F.lit(n_topics - 1))).alias("topic"))
-    theta = th.select("doc_id", "topic", F.when(F.col("doc_id") % zero_every == 0, F.lit(0.0))
-                      .when(F.col("topic") == F.col("_own"), F.lit(mine)).otherwise(F.lit(other)).alias("theta"))
-    return topics, phi, theta, n_topics
+    share = lambda k: F.when(F.col("doc_id") % zero_every == 0, F.lit(0.0)).when(
+        k == F.col("topic"), F.lit(mine)).otherwise(F.lit(other))
+    mixtures = own.select("doc_id", F.transform(F.sequence(F.lit(0), F.lit(n_topics - 1)), share).alias("mixture"))
+    return topics, phi, mixtures, n_topics
 
 
 # ------------------------------------------------------------------ explorer tables
 
-def attach_doc_lengths(theta: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Topic mixtures paired with document lengths by ``doc_id``."""
-    return theta.join(lengths.select("doc_id", "n"), "doc_id").select("doc_id", "topic", "theta", "n")
+def attach_doc_lengths(mixtures: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Topic mixtures paired with document lengths by ``doc_id``: ``doc_id, mixture, n``."""
+    return mixtures.join(lengths.select("doc_id", "n"), "doc_id").select("doc_id", "mixture", "n")
 
 
-def filter_valid_docs(theta_n: DataFrame, tol: float = 1e-6) -> DataFrame:
+def filter_valid_docs(mixtures: DataFrame, tol: float = 1e-6) -> DataFrame:
     """Documents whose mixture has no NaN and sums to one within ``tol`` (and not to zero)."""
-    s = theta_n.groupBy("doc_id", "n").agg(
-        F.sum("theta").alias("_s"), F.max(F.isnan("theta").cast("int")).alias("_nan"))
-    ok = (F.col("_nan") == 0) & (F.col("_s") != 0) & (F.abs(F.col("_s") - 1) <= tol)
-    return s.where(ok).select("doc_id", "n")
-
-
-def topic_prevalence(theta_n: DataFrame, valid: DataFrame, topics: DataFrame | None = None) -> DataFrame:
-    """``mass[k] = sum over valid d of theta[d,k] * n[d]`` and its share of the total."""
-    kept = theta_n.join(valid.select("doc_id"), "doc_id", "left_semi")
-    mass = kept.groupBy("topic").agg(F.sum(F.col("theta") * F.col("n")).alias("mass"))
-    total = F.sum("mass").over(Window.partitionBy())
-    out = mass.withColumn("share", F.col("mass") / total)
+    total = F.aggregate("mixture", F.lit(0.0), lambda a, x: a + x)
+    return mixtures.where(~F.exists("mixture", F.isnan) & (total != 0) & (F.abs(total - 1) <= tol))
+
+
+def topic_prevalence(valid: DataFrame, topics: DataFrame | None = None) -> DataFrame:
+    """``mass[k] = sum over valid d of mixture[d][k] * n[d]`` and its share of the total.
+
+    Whole mixtures are summed where they are, so one vector per task is shuffled.  Without a
+    document that has words there are no rows.
+    """
+    sums = valid.where("n > 0").groupBy(F.lit("all")).agg(Summarizer.metrics("sum").summary(
+        array_to_vector("mixture"), F.col("n").cast("double"))["sum"].alias("_sum"))
+    mass = sums.select(F.posexplode(vector_to_array("_sum")).alias("topic", "mass"))
+    out = mass.withColumn("share", F.col("mass") / F.sum("mass").over(Window.partitionBy()))
     if topics is not None:
-        out = out.join(topics, "topic")
-        return out.select("topic", "source_name", "mass", "share")
-    return out.select("topic", "mass", "share")
+        return out.join(topics, "topic").select("topic", "source_name", "mass", "share")
+    return out
 
 
 def term_topic_shares(phi: DataFrame, prevalence: DataFrame) -> DataFrame:

@@ -289,3 +289,24 @@ def read_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READ_HEADLINES_SQL = f"SELECT {', '.join(EXPORT_COLUMNS)} FROM headlines"
+
+
+def news_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would fetch what the news poller missed."""
+    return N.missed_requests(read_table(spark, data_dir, "news_polls"))
+
+
+NEWS_BACKFILL_SQL = """WITH ok AS (
+  SELECT lang, query, polled_at - INTERVAL 15 MINUTE AS a, polled_at AS b, max(page) AS page,
+         max(coalesce(totalResults, 0)) AS total
+  FROM news_polls WHERE status = 'ok' GROUP BY lang, query, polled_at),
+ends AS (SELECT lang, query, min(polled_at) - INTERVAL 15 MINUTE AS lo, max(polled_at) AS hi FROM news_polls GROUP BY ALL),
+starts AS (SELECT lang, query, lo AS s, hi FROM ends
+           UNION SELECT lang, query, b, hi FROM ok JOIN ends USING (lang, query)),
+gaps AS (SELECT * FROM starts WHERE s < hi AND NOT EXISTS (
+           SELECT 1 FROM ok WHERE ok.lang = starts.lang AND ok.query = starts.query AND a <= s AND s < b))
+SELECT lang, query, 'gap' AS kind, s AS from_at,
+       coalesce((SELECT min(a) FROM ok WHERE ok.lang = gaps.lang AND ok.query = gaps.query AND a > s), hi) AS to_at,
+       1::BIGINT AS first_page, NULL::BIGINT AS last_page FROM gaps
+UNION ALL
+SELECT lang, query, 'pages', a, b, page + 1, (total + 99) // 100 FROM ok WHERE (total + 99) // 100 > page"""

@@ -273,6 +273,21 @@ TOP_HASHTAGS_SQL = f"""SELECT row_number() OVER (ORDER BY hashtag_count DESC, ha
 FROM ({HASHTAG_COUNTS_SQL}) ORDER BY hashtag_count DESC, hashtag LIMIT 10"""
 
 
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hashtags are used together, and how much more often than by chance."""
+    return C.related_hashtags(_feed(spark, data_dir))
+
+
+RELATED_HASHTAGS_SQL = f"""WITH {UNIQUE_POSTS},
+tags AS (SELECT DISTINCT post_id, unnest(list_filter(string_split(text, ' '), lambda x: contains(x, '#'))) AS tag
+         FROM posts WHERE text IS NOT NULL),
+each AS (SELECT tag, count(*) AS n FROM tags GROUP BY tag)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_both, any_value(x.n) AS n_a, any_value(y.n) AS n_b,
+       count(*) * (SELECT count(DISTINCT post_id) FROM tags) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM tags a JOIN tags b ON a.post_id = b.post_id AND a.tag < b.tag
+JOIN each x ON x.tag = a.tag JOIN each y ON y.tag = b.tag GROUP BY a.tag, b.tag"""
+
+
 def leaderboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top hashtags folded into two aligned lists."""
     return C.leaderboard_payload(C.top_hashtags(C.hashtag_counts(_feed(spark, data_dir))))

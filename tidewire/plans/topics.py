@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tidewire.functions.timefmt import parse_iso_utc
 from tidewire.operators.news import archive_view, flatten_articles, url_versions
 from tidewire.plans.headlines import BASE, LANG, features
 from tidewire.session import job_dir
+from tidewire.sources.models import stored_topic_model
 from tidewire.sources.tables import read_table
 
 K, MAX_ITER, SEED, TOP_N = 8, 50, 1, 15
@@ -19,18 +22,24 @@ K, MAX_ITER, SEED, TOP_N = 8, 50, 1, 15
 
 # ---------------------------------------------------------------- LDA
 
-def _fitted(spark: SparkSession, data_dir: str, save: bool = False):
+def _fitted(spark: SparkSession, data_dir: str):
+    """Documents, vocabulary, features and the model fitted on them, stored under a digest of all it depends on."""
     docs, n_docs, vocab = features(spark, data_dir)
-    feats = TM.count_features(docs, TM.vocabulary_list(vocab))
-    model = TM.fit_lda(feats, K, MAX_ITER, SEED)
-    if save:
-        model.save(job_dir(spark, "fit_topics", data_dir) + "/model")
+    terms = TM.vocabulary_list(vocab)
+    feats = TM.count_features(docs, terms)
+    digest = docs.agg(F.bit_xor(F.xxhash64("doc_id", "words"))).first()[0]
+    tag = hashlib.sha256(repr((digest, n_docs, terms, K, MAX_ITER, SEED)).encode()).hexdigest()[:24]
+    model = stored_topic_model(spark, job_dir(spark, "topic-models", data_dir, fresh=False) + "/" + tag,
+                               lambda: TM.fit_lda(feats, K, MAX_ITER, SEED))
     return docs, vocab, feats, model
 
 
 def fit_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An 8-topic LDA on raw counts; each topic's 15 heaviest terms and weights."""
-    _, vocab, _, model = _fitted(spark, data_dir, save=True)
+    """An 8-topic LDA on raw counts; each topic's 15 heaviest terms and weights.
+
+    The model is stored, and every job on the same headlines loads it instead of fitting again.
+    """
+    _, vocab, _, model = _fitted(spark, data_dir)
     return TM.heaviest_terms(TM.model_topic_terms(model, vocab), TOP_N)
 
 
@@ -43,7 +52,7 @@ def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic mixture of every document under the fitted model."""
     _, _, feats, model = _fitted(spark, data_dir)
-    return TM.document_topics(model, feats)
+    return TM.spread_mixtures(TM.document_mixtures(model, feats))
 
 
 def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,21 +87,21 @@ def news_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standin(spark: SparkSession, data_dir: str):
     docs, _, vocab = features(spark, data_dir)
-    topics, phi, theta, _ = TM.standin_model(docs, vocab)
-    theta_n = TM.attach_doc_lengths(theta, D.doc_lengths(docs))
-    valid = TM.filter_valid_docs(theta_n)
-    prev = TM.topic_prevalence(theta_n, valid, topics)
-    return docs, vocab, topics, phi, theta_n, valid, prev
+    topics, phi, mixtures, _ = TM.standin_model(docs, vocab)
+    sized = TM.attach_doc_lengths(mixtures, D.doc_lengths(docs))
+    valid = TM.filter_valid_docs(sized)
+    prev = TM.topic_prevalence(valid, topics)
+    return docs, vocab, topics, phi, sized, valid, prev
 
 
 def attach_doc_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in topic mixtures with document lengths."""
-    return _standin(spark, data_dir)[4]
+    return TM.spread_mixtures(_standin(spark, data_dir)[4]).select("doc_id", "topic", "theta", "n")
 
 
 def filter_valid_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose stand-in mixture is a proper distribution, with their lengths."""
-    return _standin(spark, data_dir)[5]
+    return _standin(spark, data_dir)[5].select("doc_id", "n")
 
 
 def topic_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +225,8 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model = TM.fit_lda(train, K, MAX_ITER, SEED)
     model.save(out + "/model")
     phi = TM.model_topic_terms(model, vocab)
-    theta_n = TM.attach_doc_lengths(TM.document_topics(model, feats), D.doc_lengths(docs))
-    valid = TM.filter_valid_docs(theta_n)
-    prev = TM.topic_prevalence(theta_n, valid)
+    mixtures = TM.attach_doc_lengths(TM.document_mixtures(model, feats), D.doc_lengths(docs))
+    prev = TM.topic_prevalence(TM.filter_valid_docs(mixtures))
     shares = TM.term_topic_shares(phi, prev)
     tokens = counts.join(splits, "doc_id").groupBy("split").agg(F.sum("count").alias("n_tokens"))
     scores = spark.createDataFrame(
@@ -233,7 +241,7 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "perplexity": scores,
         "topic_terms": phi,
         "top_terms": TM.heaviest_terms(phi, TOP_N),
-        "document_topics": theta_n,
+        "document_topics": TM.spread_mixtures(mixtures).select("doc_id", "topic", "theta", "n"),
         "prevalence": prev,
         "term_topic_shares": shares,
         "salient_terms": TM.salient_terms(shares, prev, TOP_N),

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewire.operators.common import pick_one
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -35,7 +35,7 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def committed(spark: SparkSession, folder: str) -> bool:
-    return _fs_exists(spark, folder + "/_SUCCESS")
+    return exists(spark, folder + "/_SUCCESS")
 
 
 def next_batch(spark: SparkSession, path: str) -> int:
