@@ -14,7 +14,7 @@ from tidewire import schemas as S
 from tidewire.functions import messages as M
 from tidewire.functions import text as T
 from tidewire.functions.timefmt import floor_time, format_timestamp, lookback_start, parse_iso_utc, parse_published
-from tidewire.operators.common import top_per_group
+from tidewire.operators.common import consecutive_index, top_per_group
 from tidewire.operators.posts import post_routes
 
 ARTICLE_FIELDS = ("author", "title", "description", "url", "urlToImage", "publishedAt", "content")
@@ -111,6 +111,29 @@ def result_pages(hits: DataFrame, page_size: int = 100) -> DataFrame:
         "poll_id", "rank", "url", "publishedAt", "total_results")
 
 
+def rank_matches(polls: DataFrame, archive: DataFrame) -> DataFrame:
+    """All matches of every search, ranked three ways: ``lang, query, sort_by, rank, url, score``.
+
+    ``relevancy`` counts how often the phrase occurs in title, description and content,
+    ``popularity`` how often polls returned the article, and ``publishedAt`` is its time in seconds.
+    Ties go to the later article, then by url.  Ranks come from one sort that is shared out over
+    tasks, so a search may match any share of the archive.
+    """
+    searches = polls.select("lang", "query", F.lower(F.regexp_replace("query", '^"|"$', "")).alias("phrase")).where(
+        "phrase != ''").distinct()
+    articles = archive.select("lang", "url", "times_seen", F.unix_seconds(parse_iso_utc("publishedAt")).alias("at"),
+                              F.array_compact(F.array(*map(F.lower, ("title", "description", "content")))).alias("texts"))
+    # Taking the phrase out of a text shortens it by one length of the phrase per occurrence.
+    removed = F.aggregate("texts", F.lit(0), lambda n, t: n + F.char_length(t) - F.char_length(F.replace(t, F.col("phrase"))))
+    found = F.exists("texts", lambda t: t.contains(F.col("phrase")))
+    scores = {"relevancy": removed / F.char_length("phrase"), "popularity": F.col("times_seen"), "publishedAt": F.col("at")}
+    orders = F.array(*(F.struct(F.lit(name).alias("sort_by"), s.cast("long").alias("score")) for name, s in scores.items()))
+    hits = articles.join(searches, "lang").where(found).select("lang", "query", "url", "at", F.inline(orders))
+    ranked = consecutive_index(hits, [F.col("score").desc_nulls_last(), F.col("at").desc_nulls_last(), "url"], "place",
+                               ["lang", "query", "sort_by"])
+    return ranked.select("lang", "query", "sort_by", (F.col("place") + 1).alias("rank"), "url", "score")
+
+
 def description_changes(articles: DataFrame) -> DataFrame:
     """Each poll's description of a url that differs from the poll's before it, with both versions.
 

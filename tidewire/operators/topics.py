@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -207,6 +209,39 @@ def topic_distances(phi: DataFrame) -> DataFrame:
         F.sum(part(F.col("_a")) + part(F.col("_b"))).alias("jsd"))
 
 
+def model_distances(new: DataFrame, old: DataFrame) -> list[list[float]]:
+    """Jensen-Shannon divergence of every new topic from every old one, over both vocabularies.
+
+    Takes two topic-term tables with topics from 0.  Only terms that both models have are joined:
+    the others add the same to every pair, ``ln 2`` times half their probability.
+    """
+    sizes = [df.agg(F.coalesce(F.max("topic") + 1, F.lit(0))).first()[0] for df in (new, old)]
+    pairs = new.select("term", F.col("topic").alias("i"), F.col("phi").alias("p")).join(
+        old.select("term", F.col("topic").alias("j"), F.col("phi").alias("q")), "term")
+    part = lambda p: F.when(p > 0, p * F.ln(p / (F.col("p") + F.col("q")))).otherwise(0.0)
+    common = pairs.groupBy("i", "j").agg(F.sum(part(F.col("p")) + part(F.col("q"))).alias("s"))
+    found = {(r["i"], r["j"]): r["s"] for r in common.collect()}
+    return [[min(max(math.log(2) + found.get((i, j), 0.0) / 2, 0.0), math.log(2)) for j in range(sizes[1])] for i in range(sizes[0])]
+
+
+def match_topics(distances: list[list[float]]) -> list[int]:
+    """For each new topic an old one of its own, with the smallest possible sum of distances.
+
+    Goes through the sets of old topics that the first new ones can take, of which there are
+    ``2 ** k``; meant for the few topics of one model.
+    """
+    best = {0: (0.0, [])}
+    for row in distances:
+        longer = {}
+        for taken, (total, chosen) in best.items():
+            for j, d in enumerate(row):
+                if not taken >> j & 1:
+                    option = (total + d, [*chosen, j])
+                    longer[taken | 1 << j] = min(longer.get(taken | 1 << j, option), option)
+        best = longer
+    return min(best.values())[1]
+
+
 def top_topic_terms(phi: DataFrame, n: int = 15) -> DataFrame:
     """Per topic, the ``n`` terms of largest phi (ties by term_id): ``topic, rank, term_id, weight``."""
     top = top_per_group(phi, ["topic"], [F.col("phi").desc(), F.col("term_id").asc()], n)

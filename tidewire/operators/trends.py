@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.functions import text as T
 from tidewire.functions.timefmt import floor_time, parse_iso_utc
 from tidewire.operators.posts import dedupe_posts, track_matches
 
 HOUR = 3600
 DAY = 24 * HOUR
+MICROS = 1_000_000
 
 # A repost names the account it repeats: "RT @handle: text".
 REPOST = r"^ *RT @([^\s:]+):"
@@ -46,24 +48,78 @@ def term_bursts(volume: DataFrame, posts: DataFrame, least: int = 3, factor: int
     return hours.where(burst & (seconds >= start + DAY))
 
 
-def term_coverage(posts: DataFrame, articles: DataFrame, terms: DataFrame) -> DataFrame:
-    """Daily posts and articles per tracked term, with the first of each.
+def article_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
+    """``url, term_id, published_at``: articles match by the words of title, description and
+    content, as posts do by their text.  Those without a valid time are left out."""
+    texts = articles.select(F.col("url").alias("post_id"), "lang", parse_iso_utc("publishedAt").alias("published_at"),
+                            F.concat_ws(" ", "title", "description", "content").alias("text"))
+    return track_matches(texts.where(F.col("published_at").isNotNull()), terms, carry=("published_at",)).withColumnRenamed(
+        "post_id", "url")
 
-    Articles match by the words of title, description and content, as posts do by their text.
-    """
+
+def term_coverage(posts: DataFrame, articles: DataFrame, terms: DataFrame) -> DataFrame:
+    """Daily posts and articles per tracked term, with the first of each."""
     tracked = track_matches(posts, terms, carry=("ts",))
     by_posts = tracked.groupBy("term_id", F.to_date(F.date_trunc("day", "ts")).alias("day")).agg(
         F.count_distinct("post_id").alias("n_posts"), F.min("ts").alias("first_post_at"))
-    texts = articles.select(F.col("url").alias("post_id"), "lang", parse_iso_utc("publishedAt").alias("ts"),
-                            F.concat_ws(" ", "title", "description", "content").alias("text"))
-    covered = track_matches(texts.where(F.col("ts").isNotNull()), terms, carry=("ts",))
-    by_articles = covered.groupBy("term_id", F.to_date(F.date_trunc("day", "ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_articles"), F.min("ts").alias("first_article_at"))
+    by_articles = article_matches(articles, terms).groupBy("term_id", F.to_date(F.date_trunc("day", "published_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_articles"), F.min("published_at").alias("first_article_at"))
     return by_posts.join(by_articles, ["term_id", "day"], "full").select(
         "term_id", "day", F.coalesce("n_posts", F.lit(0)).alias("n_posts"),
         F.coalesce("n_articles", F.lit(0)).alias("n_articles"), "first_post_at", "first_article_at")
 
 
+def news_echo(posts: DataFrame, articles: DataFrame, terms: DataFrame, seconds: int = HOUR) -> DataFrame:
+    """Posts on an article's terms just before and after it: ``url, term_id, published_at, n_before, n_after``.
+
+    Posts are not joined with articles, as each may fall into the hours of many.  Both ends of the
+    two ranges and the publication are put among the posts, and each learns how many posts of its
+    term are older: those of earlier minutes, summed up per term, plus those earlier in its minute.
+    """
+    seen = track_matches(posts, terms, carry=("ts",)).select("term_id", F.unix_micros("ts").alias("at"), F.lit(1).alias("n"))
+    edges = F.array(*(F.unix_micros("published_at") + d * MICROS for d in (-seconds, 0, seconds)))
+    marks = article_matches(articles, terms).select("url", "term_id", "published_at", F.lit(0).alias("n"),
+                                                    F.posexplode(edges).alias("edge", "at"))
+    timeline = marks.unionByName(seen, allowMissingColumns=True).withColumn("minute", F.floor(F.col("at") / (60 * MICROS)))
+    by_minute = Window.partitionBy("term_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = timeline.groupBy("term_id", "minute").agg(F.sum("n").alias("n")).select(
+        "term_id", "minute", F.coalesce(F.sum("n").over(by_minute), F.lit(0)).alias("in_earlier_minutes"))
+    in_minute = Window.partitionBy("term_id", "minute").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    older = timeline.withColumn("in_minute", F.coalesce(F.sum("n").over(in_minute), F.lit(0))).where("edge IS NOT NULL").join(
+        minutes, ["term_id", "minute"]).withColumn("older", F.col("in_earlier_minutes") + F.col("in_minute"))
+    start, middle, end = (F.max(F.when(F.col("edge") == i, F.col("older"))) for i in range(3))
+    return older.groupBy("url", "term_id", "published_at").agg((middle - start).alias("n_before"), (end - middle).alias("n_after"))
+
+
+def telling_words(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Words that posts on tracked terms use more than others: ``lang, word, n_on, n_off, score``.
+
+    ``score`` is the log odds ratio of a post with the word being on the subject, in standard errors,
+    with half a post added to every count.  Words of the terms themselves are left out, and so are
+    languages in which all posts or none are on the subject.
+    """
+    on = track_matches(posts, terms).select("post_id").distinct().withColumn("on", F.lit(1))
+    kept = F.array_join(T.drop_noise_tokens(T.split_words("text")), " ")
+    uniq = dedupe_posts(posts.where(F.col("text").isNotNull()), ["post_id", "lang", "text"])
+    marked = uniq.join(on, "post_id", "left").select(
+        "lang", F.coalesce("on", F.lit(0)).alias("on"), F.array_distinct(T.track_tokens(kept)).alias("words"))
+
+    sides = [F.sum("on"), F.sum(1 - F.col("on"))]
+    totals = marked.groupBy(F.col("lang").alias("of")).agg(sides[0].alias("all_on"), sides[1].alias("all_off")).where(
+        "all_on > 0 AND all_off > 0")
+    words = marked.select("lang", "on", F.explode("words").alias("word")).groupBy("lang", "word").agg(
+        sides[0].alias("n_on"), sides[1].alias("n_off")).where("n_on > 0")
+    own = terms.select(F.explode(T.track_tokens("value")).alias("word")).distinct()
+    counted = words.join(own, "word", "left_anti").join(totals, F.col("lang").eqNullSafe(F.col("of")))
+
+    share = lambda n, total: (F.col(n) + 0.5) / (F.col(total) + 1)
+    p, q = share("n_on", "all_on"), share("n_off", "all_off")
+    variance = sum(1 / (n + 0.5) for n in (F.col("n_on"), F.col("all_on") - F.col("n_on"),
+                                           F.col("n_off"), F.col("all_off") - F.col("n_off")))
+    return counted.where(p > q).select("lang", "word", "n_on", "n_off", (
+        (F.ln(p / (1 - p)) - F.ln(q / (1 - q))) / F.sqrt(variance)).alias("score"))
+
+
 def repost_links(posts: DataFrame) -> DataFrame:
     """How often each author reposted each other account: ``author, handle, n``."""
     reposts = dedupe_posts(posts.where(F.col("text").rlike(REPOST)), ["post_id", "author", "text"])

@@ -25,10 +25,13 @@ def pt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features(spark: SparkSession, data_dir: str):
     """Documents, their count N and the vocabulary (term_id, term, tf, df)."""
-    docs = pt_documents(spark, data_dir)
+    return with_vocabulary(pt_documents(spark, data_dir))
+
+
+def with_vocabulary(docs: DataFrame):
+    """``docs``, their count N and their vocabulary."""
     n_docs = docs.count()
-    vocab = D.build_vocabulary(docs, MIN_DF, MAX_DF, VOCAB_SIZE, n_docs=n_docs)
-    return docs, n_docs, vocab
+    return docs, n_docs, D.build_vocabulary(docs, MIN_DF, MAX_DF, VOCAB_SIZE, n_docs=n_docs)
 
 
 # ---------------------------------------------------------------- reference SQL building blocks

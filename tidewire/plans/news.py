@@ -165,6 +165,30 @@ c AS (SELECT url, polled_at AS changed_at, lag(poll_id) OVER w AS old_poll_id, p
 SELECT * FROM c WHERE old_poll_id IS NOT NULL AND old_description IS DISTINCT FROM new_description"""
 
 
+def rank_news_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of every search by relevance, popularity and time."""
+    archive = N.archive_view(N.url_versions(_articles(spark, data_dir)))
+    return N.rank_matches(_polls(spark, data_dir), archive)
+
+
+def _occurrences(column: str) -> str:
+    return f"coalesce((length({column}) - length(replace(lower({column}), phrase, ''))) // length(phrase), 0)"
+
+
+RANK_NEWS_MATCHES_SQL = f"""WITH archive AS ({ARCHIVE_UPSERT_SQL}),
+s AS (SELECT DISTINCT lang, query, lower(regexp_replace(query, '^"|"$', '', 'g')) AS phrase FROM news_polls),
+m AS (SELECT lang, query, url, times_seen,
+             {" + ".join(map(_occurrences, ("title", "description", "content")))} AS n,
+             CASE WHEN regexp_full_match(publishedAt, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\dZ')
+                  THEN epoch(try_strptime(publishedAt, '%Y-%m-%dT%H:%M:%SZ'))::BIGINT END AS published
+      FROM s JOIN archive USING (lang) WHERE phrase <> ''),
+o AS (SELECT *, 'relevancy' AS sort_by, n AS score FROM m WHERE n > 0
+      UNION ALL SELECT *, 'popularity', times_seen FROM m WHERE n > 0
+      UNION ALL SELECT *, 'publishedAt', published FROM m WHERE n > 0)
+SELECT lang, query, sort_by, row_number() OVER (PARTITION BY lang, query, sort_by
+         ORDER BY score DESC NULLS LAST, published DESC NULLS LAST, url) AS rank, url, score::BIGINT AS score FROM o"""
+
+
 def scheduled_news_search(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                           live_s: float | None = None, every: str = "15 minutes") -> DataFrame:
     """Each poll's page of the articles published in the 15 minutes before it, archived once.

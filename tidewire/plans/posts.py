@@ -9,6 +9,7 @@ from tidewire.functions import messages as M
 from tidewire.functions import text as T
 from tidewire.operators import counts as C
 from tidewire.operators import posts as P
+from tidewire.operators.languages import route_by_guess
 from tidewire.plans.sqlparts import UNIQUE_POSTS, clean_sql, floor_sql, q, words_sql
 from tidewire.session import job_dir
 from tidewire.sources.tables import read_table
@@ -162,6 +163,12 @@ SELECT p.post_id, p.lang, r.topic FROM posts p
 JOIN (SELECT DISTINCT lang, topic FROM topic_routes WHERE kind = 'post') r ON p.lang = r.lang"""
 
 
+def detect_post_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with a language guessed from its text, which routes it where it has none."""
+    return route_by_guess(P.dedupe_posts(_feed(spark, data_dir), ["post_id", "lang", "text"]),
+                          read_table(spark, data_dir, "topic_routes"))
+
+
 def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts inside the tracked box or carrying the tracked term."""
     return P.filter_region(_feed(spark, data_dir)).select("post_id", "lon", "lat", "in_box")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import documents as D
 from tidewire.operators import topics as TM
-from tidewire.functions.timefmt import parse_iso_utc
+from tidewire.functions.timefmt import parse_iso_utc, parse_published
 from tidewire.operators.news import archive_view, flatten_articles, url_versions
-from tidewire.plans.headlines import BASE, LANG, features
+from tidewire.plans.headlines import BASE, LANG, features, pt_documents, with_vocabulary
 from tidewire.session import job_dir
 from tidewire.sources.models import stored_topic_model
 from tidewire.sources.tables import read_table
@@ -22,9 +22,12 @@ K, MAX_ITER, SEED, TOP_N = 8, 50, 1, 15
 
 # ---------------------------------------------------------------- LDA
 
-def _fitted(spark: SparkSession, data_dir: str):
-    """Documents, vocabulary, features and the model fitted on them, stored under a digest of all it depends on."""
-    docs, n_docs, vocab = features(spark, data_dir)
+def _fitted(spark: SparkSession, data_dir: str, docs: DataFrame | None = None):
+    """Documents, vocabulary, features and the model fitted on them, stored under a digest of all it depends on.
+
+    ``docs`` are by default those of all headlines.
+    """
+    docs, n_docs, vocab = with_vocabulary(pt_documents(spark, data_dir) if docs is None else docs)
     terms = TM.vocabulary_list(vocab)
     feats = TM.count_features(docs, terms)
     digest = docs.agg(F.bit_xor(F.xxhash64("doc_id", "words"))).first()[0]
@@ -83,6 +86,30 @@ def news_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                           docs.withColumn("day", F.to_date(F.substring("published_at", 1, 10))), TOP_N)
 
 
+def update_topic_model(spark: SparkSession, data_dir: str, since: str = "2024-03-11T00:00:00Z") -> DataFrame:
+    """Topics refitted on all headlines, matched to those of the model from before ``since``.
+
+    The older model is loaded where it is stored.  The new vocabulary and the matching are kept
+    beside each other, so that topic trends can go on under the old topic numbers.
+    """
+    headlines = read_table(spark, data_dir, "headlines").where(parse_published("published_at") < F.to_timestamp(F.lit(since)))
+    older = D.headline_documents(headlines, read_table(spark, data_dir, "stop_words"), [LANG])
+    (_, old_vocab, _, old_model), (_, vocab, _, model) = _fitted(spark, data_dir, older), _fitted(spark, data_dir)
+    old, new = TM.model_topic_terms(old_model, old_vocab), TM.model_topic_terms(model, vocab)
+
+    distances = TM.model_distances(new, old)
+    matches = TM.match_topics(distances)
+    pairs = spark.createDataFrame([(i, j, d, matches[i] == j) for i, row in enumerate(distances) for j, d in enumerate(row)],
+                                  "new_topic int, old_topic int, jsd double, matched boolean")
+    terms = [TM.heaviest_terms(phi, TOP_N).select(F.col("topic").alias(f"{name}_topic"), F.col("terms").alias(f"{name}_terms"))
+             for name, phi in (("new", new), ("old", old))]
+    out = job_dir(spark, "update_topic_model", data_dir)
+    vocab.write.parquet(out + "/vocabulary")
+    pairs.join(terms[0], "new_topic").join(terms[1], "old_topic").select(
+        "new_topic", "old_topic", "jsd", "matched", "new_terms", "old_terms").write.parquet(out + "/matching")
+    return spark.read.parquet(out + "/matching")
+
+
 # ---------------------------------------------------------------- stand-in model
 
 def _standin(spark: SparkSession, data_dir: str):

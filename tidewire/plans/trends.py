@@ -59,22 +59,60 @@ def term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "track_terms"))
 
 
-TERM_COVERAGE_SQL = f"""WITH {UNIQUE_POSTS},
-p AS (SELECT t.term_id, ts::DATE AS day, count(*) AS n_posts, min(ts) AS first_post_at
-      FROM ({TRACK_POSTS_SQL}) t JOIN posts USING (post_id) GROUP BY ALL),
-texts AS (SELECT lang, try_strptime(publishedAt, '%Y-%m-%dT%H:%M:%SZ') AS published,
+# Distinct posts, and the articles with a valid time that match a tracked term.
+_COVERED = f"""{UNIQUE_POSTS},
+texts AS (SELECT url, lang, try_strptime(publishedAt, '%Y-%m-%dT%H:%M:%SZ') AS published,
                  {_TRACK_TOKENS.format(c="concat_ws(' ', title, description, content)")} AS toks
           FROM ({ARCHIVE_UPSERT_SQL})
           WHERE regexp_full_match(publishedAt, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\dZ')),
 tt AS (SELECT term_id, lang, list_distinct({_TRACK_TOKENS.format(c='value')}) AS toks FROM track_terms),
+covered AS (SELECT url, term_id, published FROM texts JOIN tt ON (tt.lang IS NULL OR tt.lang = texts.lang)
+              AND len(tt.toks) > 0 AND list_has_all(texts.toks, tt.toks) WHERE published IS NOT NULL)"""
+
+TERM_COVERAGE_SQL = f"""WITH {_COVERED},
+p AS (SELECT t.term_id, ts::DATE AS day, count(*) AS n_posts, min(ts) AS first_post_at
+      FROM ({TRACK_POSTS_SQL}) t JOIN posts USING (post_id) GROUP BY ALL),
 a AS (SELECT term_id, published::DATE AS day, count(*) AS n_articles, min(published) AS first_article_at
-      FROM texts JOIN tt ON (tt.lang IS NULL OR tt.lang = texts.lang) AND len(tt.toks) > 0
-        AND list_has_all(texts.toks, tt.toks)
-      WHERE published IS NOT NULL GROUP BY ALL)
+      FROM covered GROUP BY ALL)
 SELECT term_id, day, coalesce(n_posts, 0) AS n_posts, coalesce(n_articles, 0) AS n_articles,
        first_post_at, first_article_at FROM p FULL JOIN a USING (term_id, day)"""
 
 
+def news_echo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How posts on an article's tracked terms change from the hour before it to the hour after."""
+    articles = archive_view(url_versions(flatten_articles(read_table(spark, data_dir, "news_polls"))))
+    return R.news_echo(read_table(spark, data_dir, "feed_posts"), articles, read_table(spark, data_dir, "track_terms"))
+
+
+NEWS_ECHO_SQL = f"""WITH {_COVERED},
+p AS (SELECT term_id, ts FROM ({TRACK_POSTS_SQL}) t JOIN posts USING (post_id))
+SELECT url, c.term_id, published AS published_at, count(ts) FILTER (WHERE ts < published) AS n_before,
+       count(ts) FILTER (WHERE ts >= published) AS n_after
+FROM covered c LEFT JOIN p ON p.term_id = c.term_id
+ AND ts >= published - INTERVAL 1 HOUR AND ts < published + INTERVAL 1 HOUR GROUP BY ALL"""
+
+
+def suggest_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set posts on the tracked subject apart, as candidates for further terms."""
+    return R.telling_words(read_table(spark, data_dir, "feed_posts"), read_table(spark, data_dir, "track_terms"))
+
+
+SUGGEST_TRACK_TERMS_SQL = f"""WITH {UNIQUE_POSTS},
+subject AS (SELECT DISTINCT post_id FROM ({TRACK_POSTS_SQL})),
+marked AS (SELECT lang, post_id IN (FROM subject) AS is_on, list_distinct({_TRACK_TOKENS.format(
+    c="array_to_string(list_filter(string_split(text, ' '), lambda x: x <> 'RT' AND NOT contains(x, 'http')), ' ')")}) AS words
+  FROM posts WHERE text IS NOT NULL),
+totals AS (SELECT lang AS l, count(*) FILTER (is_on) AS a, count(*) FILTER (NOT is_on) AS b FROM marked GROUP BY lang),
+counts AS (SELECT lang, word, count(*) FILTER (is_on) AS n_on, count(*) FILTER (NOT is_on) AS n_off
+  FROM (SELECT lang, is_on, unnest(words) AS word FROM marked) GROUP BY ALL),
+shares AS (SELECT *, (n_on + 0.5::DOUBLE) / (a + 1) AS p, (n_off + 0.5::DOUBLE) / (b + 1) AS q
+  FROM counts JOIN totals ON lang IS NOT DISTINCT FROM l WHERE n_on > 0 AND a > 0 AND b > 0
+   AND word NOT IN (SELECT unnest({_TRACK_TOKENS.format(c='value')}) FROM track_terms))
+SELECT lang, word, n_on, n_off, (ln(p / (1 - p)) - ln(q / (1 - q))) / sqrt(1 / (n_on + 0.5::DOUBLE)
+  + 1 / (a - n_on + 0.5::DOUBLE) + 1 / (n_off + 0.5::DOUBLE) + 1 / (b - n_off + 0.5::DOUBLE)) AS score
+FROM shares WHERE p > q"""
+
+
 def repost_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts scored by who reposts them."""
     checkpoint_root(spark)
