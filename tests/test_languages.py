@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidewire.operators.languages import route_by_guess
+from tidewire.operators.languages import language_marks, route_by_guess
 from tidewire.plans.posts import detect_post_language
 from tidewire.sources.tables import read_table
 
@@ -28,3 +28,26 @@ def test_texts_that_tell_nothing(spark):
         105: (None, None), 106: ("en", "posts_pt")}
     unlabelled = route_by_guess(posts.where("post_id IN (100, 101)"), routes).collect()
     assert [(r.guess, r.topic) for r in unlabelled] == [(None, None)] * 2
+
+
+def test_posts_are_prepared_once(spark):
+    # made-up posts, counted whenever their text is computed
+    computed = spark.sparkContext.accumulator(0)
+
+    def text(i):
+        computed.add(1)
+        return "a chuva e o rio" if i % 2 else "the rain and the river"
+
+    posts = spark.range(200).select(F.col("id").alias("post_id"), F.when(F.col("id") % 2 == 1, "pt").otherwise("en").alias("lang"),
+                                    F.udf(text, "string")("id").alias("text"))
+    routes = spark.createDataFrame([("pt", "post", "posts_pt")], "lang string, kind string, topic string")
+    assert all(r.guess == r.lang for r in route_by_guess(posts, routes).collect())
+    assert computed.value == 200
+
+
+def test_marks_do_not_depend_on_neighbours():
+    texts = ["o rio", None, "", "12 #", "água-viva a", "o rio"]
+    marks, text_of = language_marks(texts)
+    assert [int((text_of == i).sum()) for i in range(6)] == [6, 0, 0, 0, 12, 6]
+    for i, t in enumerate(texts):
+        assert marks[text_of == i].tolist() == language_marks([t])[0].tolist()

@@ -2,49 +2,126 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+import unicodedata
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import cache
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tidewire.llm.batches import parts
+from tidewire.llm.shingles import mix, window_hashes
+from tidewire.llm.storage import stored
 from tidewire.operators.posts import post_routes
 
 FEATURES = 1 << 18
 
+#: Posts whose marks are computed together.
+PART_POSTS = 2_048
+
+_BLANK = 32
+
+
+class LanguageModel(NamedTuple):
+    """Naive Bayes over marks: log shares of the languages, and of each mark within a language."""
+
+    languages: list[str]
+    shares: np.ndarray
+    marks: np.ndarray
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.array([unicodedata.category(chr(i))[0] == "L" for i in range(0x110000)])
 
-def language_marks(text: Column | str) -> Column:
-    """Lower-cased words of ``text`` and the trigrams of each, blanks around it included.
 
-    Only letters count; a text without any has no marks, nor has a null.
+def language_marks(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers below ``FEATURES`` for the words of ``texts`` and the trigrams of each, and the text of each.
+
+    Blanks around a word count in its trigrams.  Only letters count; a text without any has no
+    marks, nor has a null.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), F.lit(1))
-    trigrams = F.transform(words, lambda w: F.transform(
-        F.sequence(F.lit(1), F.char_length(w)), lambda i: F.concat(F.lit(" "), w, F.lit(" ")).substr(i, F.lit(3))))
-    return F.coalesce(F.concat(words, F.flatten(trigrams)), F.array().cast("array<string>"))
+    texts = [t or "" for t in texts]
+    codes = np.frombuffer("".join(t + " " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    text_of = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+    letter = _letters()[codes]
+    codes = np.where(letter, codes, _BLANK).astype(np.uint64)
+    edge = np.flatnonzero(np.diff(letter, prepend=False))
+    starts, ends = edge[::2], edge[1::2]
+    words = window_hashes(mix(codes), starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    at, padded = np.flatnonzero(letter), np.insert(codes, 0, _BLANK)
+    trigrams = mix(padded[at] << np.uint64(42) | codes[at] << np.uint64(21) | codes[at + 1])
+    marks = np.concatenate([words, trigrams]) % np.uint64(FEATURES)
+    return marks.astype(np.int64), np.concatenate([text_of[starts], text_of[at]])
+
+
+def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, mark, n`` of a partition; the mark -1 counts the texts that have marks."""
+    counts, texts = {}, Counter()
+    for batch in parts(batches, PART_POSTS):
+        marks, text_of = language_marks(batch.column("text").to_pylist())
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        for lang in set(langs[np.unique(text_of)]):
+            own = (langs == lang)[text_of]
+            counts[lang] = counts.get(lang, 0) + np.bincount(marks[own], minlength=FEATURES)
+            texts[lang] += len(np.unique(text_of[own]))
+    for lang, n in counts.items():
+        held = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * (len(held) + 1), pa.string()), pa.array(np.append(held, -1)), pa.array(np.append(n[held], texts[lang]))],
+            names=["lang", "mark", "n"])
+
 
+def fit_languages(texts: DataFrame) -> LanguageModel | None:
+    """A naive Bayes model of ``lang`` by the marks of lower-case ``text``; None without marks.
 
-def fit_languages(texts: DataFrame) -> PipelineModel | None:
-    """A naive Bayes model of ``lang`` by ``marks`` that adds a column ``guess``; None without texts."""
-    index = StringIndexer(inputCol="lang", outputCol="label").fit(texts)
-    if not index.labels:
+    Each partition counts its marks, so only sums are shuffled, and the model's size depends on the
+    number of languages, not of texts.
+    """
+    sums = texts.select("lang", "text").mapInArrow(_count_marks, "lang string, mark long, n long").groupBy("lang", "mark").agg(
+        F.sum("n").alias("n")).toPandas()
+    totals = sums[sums["mark"] < 0].sort_values(["n", "lang"], ascending=[False, True])
+    if totals.empty:
         return None
-    hashed = HashingTF(numFeatures=FEATURES, inputCol="marks", outputCol="features")
-    bayes = NaiveBayes().fit(hashed.transform(index.transform(texts)).select("label", "features"))
-    return PipelineModel([hashed, bayes, IndexToString(inputCol="prediction", outputCol="guess", labels=index.labels)])
+    languages, n_texts = totals["lang"].tolist(), totals["n"].to_numpy()
+    counts = np.zeros((len(languages), FEATURES))
+    seen = sums[sums["mark"] >= 0]
+    counts[seen["lang"].map({lang: i for i, lang in enumerate(languages)}), seen["mark"]] = seen["n"]
+    return LanguageModel(languages, np.log((n_texts + 1) / (n_texts.sum() + len(languages))),
+                         np.log((counts + 1) / (counts.sum(axis=1, keepdims=True) + FEATURES)))
+
+
+def _guesses(model: LanguageModel | None):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, PART_POSTS):
+            guess = np.full(batch.num_rows, None, object)
+            if model:
+                marks, text_of = language_marks(batch.column("text").to_pylist())
+                scores = [share + np.bincount(text_of, weights[marks], batch.num_rows)
+                          for share, weights in zip(model.shares, model.marks, strict=True)]
+                marked = np.unique(text_of)
+                guess[marked] = np.array(model.languages, object)[np.argmax(scores, axis=0)[marked]]
+            yield batch.drop_columns(["text"]).append_column("guess", pa.array(guess, pa.string()))
+    return run
 
 
 def route_by_guess(posts: DataFrame, routes: DataFrame, held_out: int = 5) -> DataFrame:
     """``post_id, lang, guess, topic``: posts without a language are routed by a guessed one.
 
     ``posts`` has one row per post.  The model learns from those with a language, except every
-    ``held_out``-th id, which is left for testing it.  Texts without letters get no guess.
+    ``held_out``-th id, which is left for testing it.  Texts without letters get no guess.  Posts
+    are stored first, as they are read for learning and for guessing.
     """
     known = F.col("lang").isNotNull() & (F.col("lang") != "und")
-    marked = posts.select("post_id", "lang", language_marks("text").alias("marks"))
-    model = fit_languages(marked.where(known & (F.col("post_id") % held_out != 0) & (F.size("marks") > 0)))
-    guessed = marked.withColumn("guess", F.lit(None).cast("string")) if model is None else model.transform(marked)
-    guess = F.when(F.size("marks") > 0, F.col("guess"))
+    posts = stored(posts.select("post_id", "lang", F.lower("text").alias("text")), "posts-to-guess")
+    model = fit_languages(posts.where(known & (F.col("post_id") % held_out != 0)))
+    guessed = posts.mapInArrow(_guesses(model), posts.drop("text").schema.add("guess", StringType()))
     by = post_routes(routes).withColumnRenamed("lang", "by")
-    return guessed.select("post_id", "lang", guess.alias("guess"), F.when(known, F.col("lang")).otherwise(guess).alias("by")).join(
+    return guessed.withColumn("by", F.when(known, F.col("lang")).otherwise(F.col("guess"))).join(
         by, "by", "left").select("post_id", "lang", "guess", "topic")
