@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewire.llm.batches import parts
 from tidewire.llm.components import connected_components
+from tidewire.llm.key_filters import possible_matches
 from tidewire.llm.shingles import mix, shingle_sets
 from tidewire.llm.storage import stored
 
@@ -194,11 +195,11 @@ class _Comparison:
     def _confirmed(self, meetings: DataFrame) -> DataFrame:
         """Links within each ``unit, low, high`` of ``meetings``.
 
-        Meetings are stored first: where their files are small, Spark broadcasts them instead of
-        shuffling all texts.
+        Meetings are stored first, as they are read twice: to leave out the texts that meet no other
+        before any is shuffled, and to join the rest.
         """
         meetings = stored(meetings.select("doc_id", "unit", "low", "high", "side", "part", "met"), "meetings")
-        sets = self.docs.join(meetings, "doc_id").mapInArrow(
+        sets = possible_matches(self.docs, "doc_id", meetings).join(meetings, "doc_id").mapInArrow(
             _sets(self.width, band_rows(self.percent)), "doc_id long, unit long, low long, high long, side long, "
             "part long, met long, shingles binary, bands binary")
         return sets.groupBy("unit", "low", "high").applyInPandas(_links(self.percent), "u long, v long")
