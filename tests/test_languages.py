@@ -1,5 +1,6 @@
 """Guessed languages: accuracy on posts that the model hasn't seen, and texts that tell nothing."""
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from tidewire.operators.languages import language_marks, route_by_guess
@@ -51,3 +52,9 @@ def test_marks_do_not_depend_on_neighbours():
     assert [int((text_of == i).sum()) for i in range(6)] == [6, 0, 0, 0, 12, 6]
     for i, t in enumerate(texts):
         assert marks[text_of == i].tolist() == language_marks([t])[0].tolist()
+
+
+def test_marks_are_numbered_like_hashed_terms(spark):
+    terms = ["água", "viva", "a", " ág", "águ", "gua", "ua ", " vi", "viv", "iva", "va ", " a "]
+    hashed = HashingTF(numFeatures=1 << 18)
+    assert language_marks(["água-viva a"])[0].tolist() == [hashed.indexOf(t) for t in terms]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidewire.llm.batches import parts
-from tidewire.llm.shingles import mix, window_hashes
 from tidewire.llm.storage import stored
 from tidewire.operators.posts import post_routes
 
@@ -41,6 +40,28 @@ def _letters() -> np.ndarray:
     return np.array([unicodedata.category(chr(i))[0] == "L" for i in range(0x110000)])
 
 
+def _scrambled(block: np.ndarray) -> np.ndarray:
+    block = block * np.uint32(0xCC9E2D51)
+    return (block << 15 | block >> 17) * np.uint32(0x1B873593)
+
+
+def murmur3(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """32-bit MurmurHash3 of the bytes ``data[start:end]`` for every span, as ``HashingTF`` hashes strings."""
+    sizes, padded = ends - starts, np.append(data, np.zeros(4, np.uint8)).astype(np.uint32)
+    blocks = padded[:-3] | padded[1:-2] << 8 | padded[2:-1] << 16 | padded[3:] << 24
+    hashes, longer = np.full(len(starts), 42, np.uint32), np.arange(len(starts))
+    for at in range(0, int(sizes.max(initial=0)) - 3, 4):
+        longer = longer[sizes[longer] >= at + 4]
+        mixed = hashes[longer] ^ _scrambled(blocks[starts[longer] + at])
+        hashes[longer] = (mixed << 13 | mixed >> 19) * np.uint32(5) + np.uint32(0xE6546B64)
+    rest = sizes % 4
+    hashes ^= _scrambled(blocks[ends - rest] & ((1 << 8 * rest) - 1).astype(np.uint32))
+    hashes ^= sizes.astype(np.uint32)
+    hashes = (hashes ^ hashes >> 16) * np.uint32(0x85EBCA6B)
+    hashes = (hashes ^ hashes >> 13) * np.uint32(0xC2B2AE35)
+    return hashes ^ hashes >> 16
+
+
 def language_marks(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers below ``FEATURES`` for the words of ``texts`` and the trigrams of each, and the text of each.
 
@@ -48,17 +69,17 @@ def language_marks(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]
     marks, nor has a null.
     """
     texts = [t or "" for t in texts]
-    codes = np.frombuffer("".join(t + " " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    text_of = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+    codes = np.frombuffer("".join(t + " " for t in ["", *texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    text_of = np.repeat(np.arange(-1, len(texts)), [len(t) + 1 for t in ["", *texts]])
     letter = _letters()[codes]
-    codes = np.where(letter, codes, _BLANK).astype(np.uint64)
-    edge = np.flatnonzero(np.diff(letter, prepend=False))
-    starts, ends = edge[::2], edge[1::2]
-    words = window_hashes(mix(codes), starts, ends) if len(starts) else np.zeros(0, np.uint64)
-    at, padded = np.flatnonzero(letter), np.insert(codes, 0, _BLANK)
-    trigrams = mix(padded[at] << np.uint64(42) | codes[at] << np.uint64(21) | codes[at + 1])
-    marks = np.concatenate([words, trigrams]) % np.uint64(FEATURES)
-    return marks.astype(np.int64), np.concatenate([text_of[starts], text_of[at]])
+    codes = np.where(letter, codes, np.uint32(_BLANK))
+    data = np.frombuffer(codes.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass"), np.uint8)
+    offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    edge, at = np.flatnonzero(np.diff(letter)) + 1, np.flatnonzero(letter)
+    starts = np.concatenate([edge[::2], at - 1])
+    ends = np.concatenate([edge[1::2], at + 2])
+    marks = murmur3(data, offsets[starts], offsets[ends]) % FEATURES
+    return marks.astype(np.int64), np.concatenate([text_of[edge[::2]], text_of[at]])
 
 
 def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
