@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm import jobs, near_duplicates, packing, repetition
+from tidewire.llm.key_filters import possible_matches
 from tidewire.llm.storage import stored
 from tidewire.llm.tokenizing import default_vocabulary
 
@@ -44,11 +45,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         row, F.when(own, F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text"))).drop(shared)
 
     groups = near_duplicates.near_duplicates(named.select(F.col(row).alias("doc_id"), "text"), COPY_PERCENT)
-    marked = stored(groups.groupBy(F.col("doc_id").alias("marked_row")).agg(
+    marked = stored(groups.groupBy(F.col("doc_id").alias(row)).agg(
         F.min("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1"), "copies")
-    once = named.join(marked, named[row] == marked["marked_row"], "left_anti")
-    repeated = named.join(marked.where("stays"), named[row] == marked["marked_row"], "left_semi")
-    return once.union(repeated.dropDuplicates(["doc_id", "text"])).drop(row)
+    repeated = marked.where("stays")
+    clear = possible_matches(named, row, marked, others=True)
+    once = possible_matches(named, row, marked).join(marked, row, "left_anti")
+    first = possible_matches(named, row, repeated).join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return clear.unionByName(once).unionByName(first).drop(row)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
