@@ -12,6 +12,8 @@ from tidewire.operators import trends as R
 from tidewire.operators.posts import late_posts
 from tidewire.plans import news, streams, trends
 from tidewire.sources.tables import read_table
+from tidewire.streaming import counts as SC
+from tidewire.streaming import sinks
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
@@ -86,6 +88,28 @@ def test_previews_rank_a_window_over_all_its_triggers(spark, scratch):
     assert words[2] == [("b", 4), ("a", 3), ("c", 2)] + [(f"w{i}", 1) for i in range(7)]
 
 
+def test_ranks_are_those_of_the_last_previews(spark, scratch):
+    # made-up messages of three windows, one without a time; the second landing pushes words out of the first window's preview
+    later = T0 + dt.timedelta(seconds=15)
+    landings = [[("a a b " + " ".join(f"w{i}" for i in range(9)), T0), ("a b", later), ("x", None)],
+                [("c c w8 w8", T0), ("", later), ("y", None)]]
+    for landing in landings:
+        _land(spark, scratch, "topic_records", [("t", 0, i, None, v.encode(), at) for i, (v, at) in enumerate(landing)], S.TOPIC_RECORD)
+        found = streams.subscriber_word_counts(spark, scratch, scratch + "/work")
+    key = ["topic", "window_start", "word"]
+    want = found.drop("preview_rank").join(SC.window_previews(found.drop("preview_rank")).drop("n"), key, "left")
+    rows = lambda df: sorted(map(repr, df.select(*key, "n", "preview_rank").collect()))
+    assert rows(found) == rows(want)
+    assert {r.word for r in found.collect() if r.preview_rank is None} == {"w6", "w7", "x", "y"}
+    # Counts are shuffled once to find the latest, and not again to rank them.
+    assert found.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+    # What a run leaves that is stopped between the counts of a batch and their preview.
+    sinks.write_batch(spark.createDataFrame([("t", T0, "z", 9)], found.drop("preview_rank").schema), scratch + "/work/changes", 2)
+    first = streams.subscriber_word_counts(spark, scratch, scratch + "/work").where("preview_rank <= 2 and n > 2").collect()
+    assert {(r.word, r.preview_rank) for r in first} == {("z", 1), ("w8", 2)}
+
+
 def test_articles_that_land_during_a_run_are_found(spark, scratch):
     def poll(i, minutes, *published):
         # made-up polls whose articles are named after their time of publication

subscriber_word_counts: take ranks from the stored previews

Symptom: the counts were shuffled 404 MB for 11 MB of messages, in part to rank every window again at the end.
Evidence: the last step shuffled all 3.7 million counts twice by word and once by window, though each trigger had stored the same ranks in its preview.
Fix: the result joins the latest counts with the latest previews; a preview that a stop has left out is added first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 729 s, shuffle 2.92 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.58 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 738 MB; at 6 GB of input CPU 2284 -> 1830 s, shuffle 8.01 -> 5.39 GB, spill 2.05 -> 2.04 GB, read 1.88 -> 1.56 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1139 -> 747 s, shuffle 2.92 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 738 MB.

@@ -108,21 +108,29 @@ def subscriber_word_counts(spark: SparkSession, data_dir: str, work_dir: str | N
     records = read_table_stream(spark, data_dir, "topic_records", S.TOPIC_RECORD).where(F.col("value").isNotNull())
     texts = records.select("topic", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("text"))
 
-    def keep(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        sinks.write_batch(changed, out + "/changes", batch_id)
+    def show(changed: DataFrame, batch_id: int) -> None:
         known = None
         if batch_id:
             known = sinks.read_batches(spark, out + "/previews").where(F.col("batch_id") < batch_id)
         sinks.write_batch(SC.window_previews(SC.preview_candidates(changed, known)), out + "/previews", batch_id)
+
+    def keep(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        sinks.write_batch(changed, out + "/changes", batch_id)
+        show(changed, batch_id)
         changed.unpersist()
 
     sinks.run_stream(SC.windowed_word_counts(texts, split=T.split_words), out + "/checkpoint", mode="update",
                      foreach_batch=keep, live_s=live_s, every=every)
+    # A stop may have come between the counts of a batch and their preview.
+    shown = sinks.next_batch(spark, out + "/previews")
+    if sinks.committed(spark, sinks.batch_folder(out + "/changes", shown)):
+        show(sinks.read_batches(spark, out + "/changes").where(F.col("batch_id") == shown), shown)
     keys = ["topic", "window_start", "word"]
     counts = sinks.latest_by_key(spark, out + "/changes", keys)
-    return counts.join(SC.window_previews(counts).select(*keys, "preview_rank"), keys, "left").select(
-        *keys, "n", "preview_rank")
+    # A window's preview fills every rank that an earlier one had, so the latest word of each rank holds.
+    ranks = sinks.latest_by_key(spark, out + "/previews", ["topic", "window_start", "preview_rank"])
+    return counts.join(ranks.select(*keys, "preview_rank"), keys, "left").select(*keys, "n", "preview_rank")
 
 
 def _topic_counts_sql(kind: str) -> str:
