@@ -110,6 +110,14 @@ def test_ranks_are_those_of_the_last_previews(spark, scratch):
     assert {(r.word, r.preview_rank) for r in first} == {("z", 1), ("w8", 2)}
 
 
+def test_previews_shuffle_counts_by_window_only(spark):
+    counts = spark.createDataFrame([("t", T0, "a", 2), ("t", T0, "b", 1)], "topic string, window_start timestamp, word string, n long")
+    with_rank = SC.window_previews(counts)
+    for previews in (None, with_rank):
+        plan = SC.window_previews(SC.preview_candidates(counts, previews))._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "word" in line]
+
+
 def test_articles_that_land_during_a_run_are_found(spark, scratch):
     def poll(i, minutes, *published):
         # made-up polls whose articles are named after their time of publication

subscriber_word_counts: don't group counts by word before previews

Symptom: for each preview, all changed counts were shuffled by word and then again by window.
Evidence: the first of these shuffles, 69 MB of 314 MB, grouped words that a batch holds only once.
Fix: the ten highest changed counts of each window are taken first, and only they are grouped with earlier previews.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 729 s, shuffle 2.92 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.58 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 738 MB; at 6 GB of input CPU 2284 -> 1830 s, shuffle 8.01 -> 5.39 GB, spill 2.05 -> 2.04 GB, read 1.88 -> 1.56 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1139 -> 747 s, shuffle 2.92 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 738 MB.

@@ -31,16 +31,16 @@ def window_previews(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def preview_candidates(changed: DataFrame, previews: DataFrame | None = None) -> DataFrame:
-    """``topic, window_start, word, n`` of all words that may now be among a window's most frequent.
+    """``topic, window_start, word, n`` of the words that may now be among a window's most frequent.
 
-    ``changed`` holds new counts, ``previews`` those of earlier ones.  As counts only rise, a word
-    whose count didn't change is among the highest only if it was so in the last preview.
+    ``changed`` holds new counts, once for each word, and ``previews`` those of earlier ones.  As counts
+    only rise, a word whose count didn't change is among the highest only if it was so in the last preview.
     """
     window = ["topic", "window_start"]
-    counts = changed.select(*window, "word", "n")
-    if previews is not None:
-        touched = changed.select(window).distinct()
-        counts = counts.union(previews.join(touched, window, "left_semi").select(*window, "word", "n"))
+    if previews is None:
+        return changed.select(*window, "word", "n")
+    earlier = previews.join(changed.select(window).distinct(), window, "left_semi")
+    counts = window_previews(changed).select(*window, "word", "n").union(earlier.select(*window, "word", "n"))
     return counts.groupBy(*window, "word").agg(F.max("n").alias("n"))
 
 
