@@ -6,7 +6,8 @@ import pytest
 
 from tidewire import schemas as S
 from tidewire.operators import news as N
-from tidewire.operators.search import candidates, covering_trigrams, index_articles, search_index
+from tidewire.operators import search
+from tidewire.operators.search import candidates, covering_trigrams, index_articles, search_index, sorted_postings
 from tidewire.plans import news
 from tidewire.sources.tables import read_table
 
@@ -56,6 +57,24 @@ def test_a_lookup_reads_matching_postings_only(spark, index):
     assert "PartitionFilters: [isnotnull(lang" in plan and "EqualTo(trigram,ser)" in plan and "EqualTo(trigram,ena)" in plan
 
 
+def test_articles_of_one_day_are_shared_out_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "TASK_CHARACTERS", 2_000)
+    # Made-up articles of a single day, some of them without texts.
+    at = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
+    rows = [(i, at, "pt", 0, None, None, None, f"vale {i} serena" * 10 if i % 5 else None, None, f"u{i}", None, "2024-03-06T00:00:00Z", None)
+            for i in range(100)]
+    articles = spark.createDataFrame(rows, S.ARCHIVE_ARTICLE).repartition(3)
+    found = sorted_postings(articles.selectExpr("*", "19788 AS day"))
+    parts = found.rdd.glom().map(lambda part: (len(part), part == sorted(part, key=lambda r: r.trigram.encode()))).collect()
+    assert len(parts) == 6 and all(ordered for _, ordered in parts) and max(n for n, _ in parts) < sum(n for n, _ in parts) / 3
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate explode") < plan.index("RepartitionByExpression")
+    index_articles(articles, scratch, 0)
+    assert search_index(spark, scratch, "7 serena", **RANGE).count() == sum(i % 5 > 0 and i % 10 == 7 for i in range(100))
+    index_articles(articles.limit(0), scratch, 1)
+    assert search_index(spark, scratch, "serena", **RANGE).count() == 80
+
+
 def test_later_polls_are_added_to_the_index(spark, sf, scratch):
     polls = read_table(spark, sf, "news_polls")
     for part in (polls.where("poll_id % 2 = 0"), polls.where("poll_id % 2 = 1")):

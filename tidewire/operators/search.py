search_articles: shuffle articles instead of their trigrams

Symptom: building the index shuffled 125 MB for 7 MB of polls.
Evidence: 59,471 articles were cut into 16 million postings before the shuffle, and cut once more to choose its ranges.
Fix: articles are shared out first, in numbers that grow with their text, and each task cuts up and sorts its own.
Effect: at 1 GB of input CPU 1022 -> 738 s, shuffle 1.43 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.36 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 772 -> 101 MB; at 6 GB of input CPU 4304 -> 2930 s, shuffle 8.64 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.16 GB, longest task 115 -> 14 s, peak JVM execution memory of a task 671 -> 277 MB; with hot keys, at 1 GB of input CPU 908 -> 761 s, shuffle 1.43 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.36 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 772 -> 101 MB.

@@ -1,8 +1,8 @@
 """Phrase search in an article archive through an index of trigrams.
 
 The index has two tables, both in folders by language and day of publication.  ``articles`` holds
-the texts.  ``postings`` has a row for each article and distinct trigram in it, sorted by trigram,
-so that a lookup reads only the row groups that hold the wanted ones.  A search intersects the
+the texts.  ``postings`` has a row for each article and distinct trigram in it.  Each of its files is
+sorted by trigram, so that a lookup reads only the pages that hold the wanted ones.  A search intersects the
 postings of a few trigrams that cover the phrase, and compares the phrase itself only with articles
 that have all of them, in the days on which there are any.
 
@@ -26,6 +26,8 @@ from tidewire.streaming.sinks import write_batch
 
 SEARCHED = ("title", "description", "content")
 SIZE = 3
+#: Characters of text, and so at most as many postings, that one task sorts into a file.
+TASK_CHARACTERS = 1_000_000
 _END = "\0" * SIZE
 _PLACE = ["lang", "day"]
 POSTING = StructType([StructField("trigram", StringType()), *(S.ARCHIVE_ARTICLE[c] for c in ("poll_id", "position", "lang")),
@@ -55,6 +57,17 @@ def postings(articles: DataFrame) -> DataFrame:
     return articles.select(F.explode(F.array_distinct(F.flatten(texts))).alias("trigram"), "poll_id", "position", *_PLACE)
 
 
+def sorted_postings(articles: DataFrame) -> DataFrame:
+    """``postings`` with each partition sorted by language, day and trigram.
+
+    Articles are shared out among the partitions before they are cut up, as postings take far more room.
+    """
+    texts = articles.select(*_PLACE, "poll_id", "position", *SEARCHED)
+    characters = texts.agg(F.sum(sum(F.coalesce(F.length(c), F.lit(0)) for c in SEARCHED))).first()[0] or 0
+    shared = texts.repartitionByRange(1 + characters // TASK_CHARACTERS, *_PLACE, "poll_id", "position")
+    return postings(shared).sortWithinPartitions(*_PLACE, "trigram", "poll_id", "position")
+
+
 def index_articles(articles: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch of flattened articles to the index in folder ``path``, once however often it is called.
 
@@ -62,10 +75,7 @@ def index_articles(articles: DataFrame, path: str, batch_id: int) -> None:
     """
     dated = articles.withColumn("day", _day(parse_published("publishedAt"))).where("day is not null and lang is not null")
     write_batch(dated, f"{path}/articles", batch_id, partition_by=_PLACE)
-    order = [*_PLACE, "trigram", "poll_id", "position"]
-    # Cut by range, a common trigram is shared out over several tasks and files.
-    write_batch(postings(dated).repartitionByRange(*order).sortWithinPartitions(*order), f"{path}/postings", batch_id,
-                partition_by=_PLACE)
+    write_batch(sorted_postings(dated), f"{path}/postings", batch_id, partition_by=_PLACE)
 
 
 def candidates(spark: SparkSession, path: str, phrase: str, lang: str, start: str, end: str) -> DataFrame:
