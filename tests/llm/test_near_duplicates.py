@@ -6,7 +6,7 @@ import pytest
 from tests.llm.conftest import prose
 from tidewire.llm import near_duplicates as module
 from tidewire.llm.components import connected_components
-from tidewire.llm.near_duplicates import BINS, band_keys, band_rows, join_parts, near_duplicates, signature
+from tidewire.llm.near_duplicates import BINS, band_keys, band_rows, join_parts, near_duplicates, signature, with_leaders
 from tidewire.llm.shingles import shingle_sets
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -108,6 +108,16 @@ def test_pairs_at_the_threshold_share_a_bucket(percent):
     assert missed <= 3
 
 
+def test_documents_with_their_own_set_skip_the_join(spark):
+    # Made-up profiles: two equal sets, one that shares a hash only, a repeated row and single ones.
+    rows = [(3, 5, 7, 7), (4, 5, 7, 7), (5, 6, 7, 7), (6, 5, 8, 8), (6, 5, 8, 8), *((i, 5, i, i) for i in range(10, 200))]
+    profiles = spark.createDataFrame(rows, "doc_id long, n_shingles long, set_a long, set_b long")
+    classes = spark.createDataFrame([(5, 7, 7, 3), (5, 8, 8, 6)], "n_shingles long, set_a long, set_b long, leader long")
+    found = with_leaders(profiles, classes)
+    assert sorted((r.doc_id, r.leader) for r in found.collect()) == sorted((i, 3 if i == 4 else i) for i, *_ in rows)
+    assert "Join LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_odd_rows(odd_documents):
     found = near_duplicates(odd_documents)
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]

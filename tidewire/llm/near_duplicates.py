@@ -39,6 +39,8 @@ BINS, MISSED = 256, 1e-4
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2_048, 500_000
 
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+#: Columns of a profile that are equal for equal shingle sets.
+_SET = ["n_shingles", "set_a", "set_b"]
 
 
 #: Row i puts all bins in the random order in which bin i looks for one to borrow from.
@@ -142,6 +144,18 @@ def _links(percent: int):
     return run
 
 
+def with_leaders(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """``profiles`` with the ``leader`` of their class; a document that is in none leads itself.
+
+    Most documents have a set of their own.  They are told apart first, so that a join with many
+    classes doesn't shuffle their bands.
+    """
+    alone = possible_matches(profiles, "set_a", classes, others=True).withColumn("leader", F.col("doc_id"))
+    others = possible_matches(profiles, "set_a", classes).join(classes, _SET, "left").withColumn(
+        "leader", F.coalesce("leader", "doc_id"))
+    return alone.unionByName(others)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """Link documents whose shingle sets overlap by ``percent`` of their union, and group them.
 
@@ -154,11 +168,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(docs.mapInArrow(_profiles(width, band_rows(percent)), _PROFILE), "shingle-profiles")
-    keys = ["n_shingles", "set_a", "set_b"]
     linkable = profiles.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(linkable.groupBy(keys).agg(F.min("doc_id").alias("leader"), F.count("*").alias("rows")).where(
+    classes = stored(linkable.groupBy(_SET).agg(F.min("doc_id").alias("leader"), F.count("*").alias("rows")).where(
         "rows > 1").drop("rows"), "shingle-classes")
-    members = linkable.join(classes, keys, "left").withColumn("leader", F.coalesce("leader", "doc_id"))
+    members = with_leaders(linkable, classes)
     leaders = members.where("doc_id = leader")
 
     buckets = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
